@@ -1,0 +1,50 @@
+"""Mergeable frequency summaries (Misra-Gries) for heavy hitters in bounded memory."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop <= 0."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
+    """A Misra-Gries summary of ``df[item]``: at most ``k`` rows ``(item, count)``.
+
+    Each task folds its Arrow batches into at most ``k`` counters, the per-task summaries are
+    summed per item and reduced with the same rule (a valid merge of Misra-Gries summaries), so
+    every estimate is below the true count by at most ``N / (k + 1)``.
+    """
+    item_type = df.schema[item].dataType
+    schema = StructType([StructField(item, item_type), StructField("count", LongType())])
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            batch_counts = batch[item].value_counts()
+            counts = _reduce(counts.add(batch_counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({item: counts.index, "count": counts.values.astype("int64")})
+
+    partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(per_task, schema)
+    merged = partial.groupBy(item).agg(F.sum("count").alias("count"))
+    # The global reduction: subtract the (k+1)-th largest merged count (0 if there are fewer).
+    cut = (
+        merged.orderBy(F.col("count").desc()).limit(k + 1)
+        .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("cut"))
+    )
+    return (
+        merged.crossJoin(F.broadcast(cut))
+        .select(item, (F.col("count") - F.col("cut")).alias("count"))
+        .where(F.col("count") > 0)
+    )
