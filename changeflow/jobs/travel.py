@@ -146,3 +146,10 @@ def travel_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: rows, records, replays, tombstones, resends, late records and rejects."""
     return plan.feed_health(spark, base_dir)
+
+
+def airport_hops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest flight legs between every pair of connected airports."""
+    from changeflow.plans.network import airport_hops as hops
+
+    return hops(spark, TravelLogs.read(spark, base_dir))

@@ -433,9 +433,8 @@ def product_changelog(
 ) -> DataFrame:
     """Product changes between two snapshots, as upserts and deletes, ignoring computedAt."""
     timed = logs.with_eff_ts()
-    old = product_full_context(timed.up_to(t1), t1).select(
-        "productSku", _comparable(product_full_context(timed.up_to(t1), t1)).alias("_old")
-    )
+    old = product_full_context(timed.up_to(t1), t1)
+    old = old.select("productSku", _comparable(old).alias("_old"))
     new = product_full_context(timed.up_to(t2), t2)
     new = new.select("*", _comparable(new).alias("_new"))
     joined = old.join(new, "productSku", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))

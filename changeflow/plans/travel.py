@@ -415,13 +415,16 @@ def booking_notifications(logs: TravelLogs) -> DataFrame:
     )
 
 
-def _fan_out(versions: DataFrame, triggers: DataFrame) -> DataFrame:
+def _fan_out(versions: DataFrame, triggers: DataFrame, booked_before_expiry: bool = True):
     """Pair each trigger with every booking whose version in force at the trigger is live.
 
     An interval join on the flight key: a version holds from its seq until the next version's.
     Both sides are partitioned by flight key, and each flight's store is bounded by its seats.
     """
-    v = versions.where(F.col("live") & (F.col("ts") < F.col("expires_at"))).alias("v")
+    live = F.col("live")
+    if booked_before_expiry:
+        live = live & (F.col("ts") < F.col("expires_at"))
+    v = versions.where(live).alias("v")
     t = triggers.alias("t")
     cond = (
         (F.col("v.flight_key") == F.col("t.flight_key"))
@@ -500,7 +503,7 @@ def departure_notifications(logs: TravelLogs) -> DataFrame:
         "flight_key", _seq(RANK_STATUS).alias("seq"), F.col("partition").alias("t_partition"),
         F.col("offset").alias("t_offset"), F.struct(*fields).alias("t_update"),
     )
-    pairs = _fan_out(_versions(logs), ups)
+    pairs = _fan_out(_versions(logs), ups, booked_before_expiry=False)
     return pairs.select(
         F.col("t_partition").alias("partition"), F.col("t_offset").alias("offset"),
         "bookingId", F.col("v.flight_key").alias("flight_key"), "userId", "contactPreference",

@@ -7,6 +7,8 @@ are distinct records.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,22 @@ def read_log(spark: SparkSession, base_dir: str, feed: str, fmt: str = "parquet"
 
 
 def read_log_stream(
-    spark: SparkSession, path: str, feed: str, fmt: str = "parquet", **options: str
+    spark: SparkSession, base_dir: str, feed: str, fmt: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read one feed as a stream, from the earliest record, with its declared schema.
+    """Read one feed as a stream from its earliest record, with its declared schema.
 
-    ``path`` is the folder (or file pattern) the source watches; ``options`` pass through, e.g.
-    ``maxFilesPerTrigger``.
+    The feed is ``<base_dir>/<feed>.parquet``: a folder the source watches for new files, or a
+    single file, which is then picked out of ``base_dir`` by name. ``options`` pass through,
+    e.g. ``maxFilesPerTrigger``.
     """
     schema = envelope(FEED_VALUES[feed])
     reader = spark.readStream.schema(schema).format(fmt)
     for k, v in options.items():
-        reader = reader.option(k, v)
+        reader = reader.option(k, str(v))
+    path = feed_path(base_dir, feed)
+    local = "://" not in path or path.startswith("file:")
+    if local and not os.path.isdir(path.removeprefix("file:")):
+        return reader.option("pathGlobFilter", f"{feed}.{fmt}").load(base_dir)
     return reader.load(path)
 
 
