@@ -153,3 +153,10 @@ def airport_hops(spark: SparkSession, base_dir: str) -> DataFrame:
     from changeflow.plans.network import airport_hops as hops
 
     return hops(spark, TravelLogs.read(spark, base_dir))
+
+
+def delay_minutes_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out delay predictions of a model trained on earlier departures."""
+    from changeflow.plans.models import delay_minutes_model as model
+
+    return model(TravelLogs.read(spark, base_dir))

@@ -76,3 +76,17 @@ class Feeds:
 def with_value_fields(df: DataFrame, *fields: str) -> DataFrame:
     """Lift the named value fields to top-level columns."""
     return df.select("*", *[F.col(f"value.{f}").alias(f) for f in fields])
+
+
+def read_table_stream(
+    spark: SparkSession, base_dir: str, name: str, schema, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Read a plain table (``<base_dir>/<name>.parquet``) as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    path = feed_path(base_dir, name)
+    local = "://" not in path or path.startswith("file:")
+    if local and not os.path.isdir(path.removeprefix("file:")):
+        return reader.option("pathGlobFilter", f"{name}.{fmt}").load(base_dir)
+    return reader.load(path)
