@@ -56,6 +56,29 @@ def with_eff_ts(
     return df.withColumn(out, F.max(ts).over(w))
 
 
+def with_eff_ts_distinct(
+    df: DataFrame, key: str = "key", ts: str = "ts", out: str = "eff_ts"
+) -> DataFrame:
+    """:func:`with_eff_ts` and replay removal in one window over the key.
+
+    A key's records live in one partition, so ordering them by (partition, offset) is offset
+    order, and export replays (same partition and offset) sit next to each other: every row
+    equal in both to the row before it is a copy and is dropped. This needs no shuffle beyond
+    the one the effective time already takes.
+    """
+    w = Window.partitionBy(key).orderBy("partition", "offset")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copy = (F.lag("partition").over(w) == F.col("partition")) & (
+        F.lag("offset").over(w) == F.col("offset")
+    )
+    return (
+        df.withColumn(out, F.max(ts).over(upto))
+        .withColumn("_copy", F.coalesce(copy, F.lit(False)))
+        .where(~F.col("_copy"))
+        .drop("_copy")
+    )
+
+
 def with_lateness(df: DataFrame, key: str = "key", ts: str = "ts") -> DataFrame:
     """Add ``prev_max_ts``: the greatest ``ts`` among the key's earlier records in offset order."""
     w = key_order_window(key).rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json import product_document_json
 from changeflow.functions.text import casefold_strip
-from changeflow.operators.changelog import latest_per_key, with_eff_ts
+from changeflow.operators.changelog import latest_per_key, with_eff_ts, with_eff_ts_distinct
 from changeflow.operators.quarantine import quarantine, valid_records
 from changeflow.schemas import FEED_VALUES, PRODUCT_FEEDS
 from changeflow.session import new_work_dir
@@ -167,9 +167,7 @@ def attribute_maps(attribute_map: DataFrame) -> DataFrame:
 
 def attribute_history(logs: ProductLogs) -> DataFrame:
     """Every attribute event of each product, in event order (eff_ts, partition, offset)."""
-    events = distinct_records(
-        with_eff_ts(logs.attributes).where(F.col("value").isNotNull())
-    )
+    events = with_eff_ts_distinct(logs.attributes).where(F.col("value").isNotNull())
     packed = F.struct(
         F.col("eff_ts"), F.col("partition"), F.col("offset"), F.col("value").alias("event")
     )
@@ -396,8 +394,8 @@ def orphan_product_records(logs: ProductLogs) -> DataFrame:
 
 
 def _history(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    records = distinct_records(with_eff_ts(log))
-    w = Window.partitionBy("key").orderBy("offset")
+    records = with_eff_ts_distinct(log)
+    w = Window.partitionBy("key").orderBy("partition", "offset")
     return records.select(
         F.col("key").alias("variantSku"), "offset",
         F.col("eff_ts").alias("valid_from"),
@@ -527,7 +525,7 @@ def variant_moves(logs: ProductLogs) -> DataFrame:
     parts = {"variant_details": "d", "variant_prices": "p", "variant_stock": "s"}
 
     def tagged(df: DataFrame, feed: str) -> DataFrame:
-        records = distinct_records(with_eff_ts(df))
+        records = with_eff_ts_distinct(df)
         slots = []
         for name, alias in parts.items():
             slot_type = f"struct<v:{FEED_VALUES[name].simpleString()}>"

@@ -15,7 +15,7 @@ partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +25,12 @@ from changeflow.functions.ids import uuid7
 from changeflow.functions.keys import expires_at, flight_key
 from changeflow.functions.localize import localized_airport
 from changeflow.functions.times import flight_instants, utc_instant
-from changeflow.operators.changelog import latest_per_key, with_eff_ts, with_lateness
-from changeflow.operators.joins import lookup_bounded
+from changeflow.operators.changelog import (
+    latest_per_key,
+    with_eff_ts_distinct,
+    with_lateness,
+)
+from changeflow.operators.joins import bounded
 from changeflow.operators.quarantine import quarantine, valid_records
 from changeflow.schemas import BOOKING, FEED_VALUES, LIVE_BOOKING_STATUS, TRAVEL_FEEDS
 from changeflow.sources.logs import Feeds, distinct_records
@@ -54,6 +58,13 @@ class TravelLogs:
     status_updates: DataFrame
     departures: DataFrame
     baggage: DataFrame
+    _memo: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def memo(self, name: str, build):
+        """Build a shared subplan once per instance, so branches of one query reuse it."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str) -> "TravelLogs":
@@ -80,18 +91,33 @@ def _seq(rank: int) -> Column:
 
 def current_airports(logs: TravelLogs) -> DataFrame:
     """Latest airport record per airportCode (the record key), deletes applied."""
-    latest = latest_per_key(logs.airports.select("key", "value", "offset"), ["key"])
-    return latest.select(F.col("key").alias("airportCode"), F.col("value").alias("airport"))
+
+    def build():
+        latest = latest_per_key(logs.airports.select("key", "value", "offset"), ["key"])
+        return latest.select(F.col("key").alias("airportCode"), F.col("value").alias("airport"))
+
+    return logs.memo("current_airports", build)
+
+
+def _airport_lookup(logs: TravelLogs) -> DataFrame:
+    """The airport table, marked for broadcast once its size has been checked."""
+    return logs.memo(
+        "airport_lookup", lambda: bounded(current_airports(logs), AIRPORT_BROADCAST_LIMIT)[0]
+    )
 
 
 def _flight_records(logs: TravelLogs) -> DataFrame:
     """Valid flight records with value, one per record, with eff_ts and flight_key."""
-    timed = with_eff_ts(logs.flights)
-    return distinct_records(timed.where(F.col("value").isNotNull())).select(
-        "partition", "offset", flight_key().alias("flight_key"),
-        *[F.col(f"value.{f}").alias(f) for f in FLIGHT_FIELDS],
-        "ts", "eff_ts",
-    )
+
+    def build():
+        timed = with_eff_ts_distinct(logs.flights)
+        return timed.where(F.col("value").isNotNull()).select(
+            "partition", "offset", flight_key().alias("flight_key"),
+            *[F.col(f"value.{f}").alias(f) for f in FLIGHT_FIELDS],
+            "ts", "eff_ts",
+        )
+
+    return logs.memo("flight_records", build)
 
 
 PASSENGER_COLUMNS = ("partition", "offset", "flight_key", *FLIGHT_FIELDS, "ts")
@@ -106,20 +132,28 @@ def passenger_flights(logs: TravelLogs) -> DataFrame:
 
 
 def enrich_with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add departureAirportInfo and arrivalAirportInfo; unknown codes give null, never a drop."""
-    out = lookup_bounded(
-        flights, airports, "departureAirport", "airportCode", "airport", "departureAirportInfo",
-        AIRPORT_BROADCAST_LIMIT,
-    )
-    return lookup_bounded(
-        out, airports, "arrivalAirport", "airportCode", "airport", "arrivalAirportInfo",
-        AIRPORT_BROADCAST_LIMIT,
+    """Add departureAirportInfo and arrivalAirportInfo; unknown codes give null, never a drop.
+
+    ``airports`` (airportCode, airport) is joined as given; mark it for broadcast beforehand
+    only if its size is known to be small.
+    """
+    dep = airports.select(F.col("airportCode").alias("_dep"),
+                          F.col("airport").alias("departureAirportInfo"))
+    arr = airports.select(F.col("airportCode").alias("_arr"),
+                          F.col("airport").alias("arrivalAirportInfo"))
+    return (
+        flights.join(dep, flights["departureAirport"] == dep["_dep"], "left")
+        .join(arr, F.col("arrivalAirport") == arr["_arr"], "left")
+        .drop("_dep", "_arr")
     )
 
 
 def _passenger_with_airports(logs: TravelLogs) -> DataFrame:
-    flights = _flight_records(logs).where(F.col("flightCategory") == "PASSENGER")
-    return enrich_with_airports(flights, current_airports(logs))
+    def build():
+        flights = _flight_records(logs).where(F.col("flightCategory") == "PASSENGER")
+        return enrich_with_airports(flights, _airport_lookup(logs))
+
+    return logs.memo("passenger_with_airports", build)
 
 
 def flights_with_airports(logs: TravelLogs) -> DataFrame:
@@ -155,12 +189,15 @@ def flight_times_normalized(logs: TravelLogs) -> DataFrame:
 
 
 def _booking_records(logs: TravelLogs) -> DataFrame:
-    timed = with_eff_ts(logs.bookings)
-    return distinct_records(timed.where(F.col("value").isNotNull())).select(
-        "partition", "offset", flight_key().alias("flight_key"),
-        *[F.col(f"value.{f}").alias(f) for f in BOOKING_FIELDS],
-        "ts", "eff_ts",
-    )
+    def build():
+        timed = with_eff_ts_distinct(logs.bookings)
+        return timed.where(F.col("value").isNotNull()).select(
+            "partition", "offset", flight_key().alias("flight_key"),
+            *[F.col(f"value.{f}").alias(f) for f in BOOKING_FIELDS],
+            "ts", "eff_ts",
+        )
+
+    return logs.memo("booking_records", build)
 
 
 def current_bookings(logs: TravelLogs) -> DataFrame:
@@ -207,8 +244,8 @@ def bookings_by_flight(logs: TravelLogs) -> DataFrame:
 
 
 def _status_records(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    timed = with_eff_ts(log)
-    return distinct_records(timed.where(F.col("value").isNotNull())).select(
+    timed = with_eff_ts_distinct(log)
+    return timed.where(F.col("value").isNotNull()).select(
         "partition", "offset", flight_key().alias("flight_key"),
         *[F.col(f"value.{f}").alias(f) for f in fields], "ts", "eff_ts",
     )
@@ -267,6 +304,10 @@ def _timeline(logs: TravelLogs) -> DataFrame:
 
 def _matched_bookings(logs: TravelLogs) -> DataFrame:
     """Every booking row with its as-of flight (or null) and the status in force before it."""
+    return logs.memo("matched_bookings", lambda: _match_bookings(logs))
+
+
+def _match_bookings(logs: TravelLogs) -> DataFrame:
     line = _timeline(logs).where(F.col("flight_key").isNotNull())
     w = Window.partitionBy("flight_key").orderBy("seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -287,6 +328,10 @@ ASOF_COLUMNS = (
 
 def _asof_rows(logs: TravelLogs) -> DataFrame:
     """Matched bookings, flattened, keeping seq, flight_key, eff_ts and the status in force."""
+    return logs.memo("asof_rows", lambda: _flatten_matches(logs))
+
+
+def _flatten_matches(logs: TravelLogs) -> DataFrame:
     m = _matched_bookings(logs).where(F.col("flight").isNotNull())
     return m.select(
         "flight_key", "seq",
@@ -330,6 +375,10 @@ def localized_airports(logs: TravelLogs) -> DataFrame:
 
 def _versions(logs: TravelLogs) -> DataFrame:
     """Booking versions per (flight_key, bookingId) in seq order, with the next version."""
+    return logs.memo("versions", lambda: _booking_versions(logs))
+
+
+def _booking_versions(logs: TravelLogs) -> DataFrame:
     rows = _asof_rows(logs)
     w = Window.partitionBy("flight_key", "bookingId").orderBy("seq")
     return rows.select(
