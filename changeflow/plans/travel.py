@@ -25,11 +25,7 @@ from changeflow.functions.ids import uuid7
 from changeflow.functions.keys import expires_at, flight_key
 from changeflow.functions.localize import localized_airport
 from changeflow.functions.times import flight_instants, utc_instant
-from changeflow.operators.changelog import (
-    latest_per_key,
-    with_eff_ts_distinct,
-    with_lateness,
-)
+from changeflow.operators.changelog import latest_per_key, with_eff_ts_distinct
 from changeflow.operators.joins import bounded
 from changeflow.operators.quarantine import quarantine, valid_records
 from changeflow.schemas import BOOKING, FEED_VALUES, LIVE_BOOKING_STATUS, TRAVEL_FEEDS
@@ -654,41 +650,47 @@ def travel_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed: rows, records, replays, tombstones, resends, late records and rejects."""
+    """Per feed: rows, records, replays, tombstones, resends, late records and rejects.
+
+    One window pass per feed, partitioned by record key: copies are rows equal in (partition,
+    offset) to their predecessor, late records fall below the running maximum of earlier
+    records' ts, and resends repeat an earlier record's (key, value, ts). Every count then
+    comes out of one global aggregate, so each feed is shuffled once.
+    """
     from changeflow.operators.quarantine import is_valid
     from changeflow.schemas import PRODUCT_FEEDS
 
     feeds = Feeds(spark, base_dir)
     parts = []
     for feed in (*PRODUCT_FEEDS, *TRAVEL_FEEDS):
-        log = feeds.log(feed)
-        records = distinct_records(log)
-        late = with_lateness(records)
-        same = F.to_json(F.struct("value"))
-        resend_groups = records.groupBy("key", same.alias("_v"), "ts").agg(
-            (F.count(F.lit(1)) - 1).alias("n")
+        log = feeds.log(feed).select(
+            "key", "partition", "offset", "ts",
+            F.col("value").isNull().alias("tombstone"),
+            F.to_json(F.struct("value")).alias("_v"),
+            is_valid(feed).alias("valid"),
         )
-        rows = log.agg(F.count(F.lit(1)).alias("n_rows"))
-        rec = late.agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count(F.when(F.col("value").isNull(), 1)).alias("n_tombstones"),
-            F.count(F.when(F.col("ts") < F.col("prev_max_ts"), 1)).alias("n_late"),
-            F.coalesce(
-                F.max(F.when(
-                    F.col("ts") < F.col("prev_max_ts"),
-                    F.floor((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1_000_000),
-                )),
-                F.lit(0),
-            ).cast("bigint").alias("max_lateness_s"),
-            F.count(F.when(~is_valid(feed), 1)).alias("n_rejected"),
+        w = Window.partitionBy("key").orderBy("partition", "offset")
+        copy = (F.lag("partition").over(w) == F.col("partition")) & (
+            F.lag("offset").over(w) == F.col("offset")
         )
-        resends = resend_groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_resends"))
-        parts.append(
-            rows.crossJoin(rec).crossJoin(resends).select(
-                F.lit(feed).alias("feed"), "n_rows", "n_records",
-                (F.col("n_rows") - F.col("n_records")).alias("n_replayed"),
-                "n_tombstones", F.col("n_resends").cast("bigint").alias("n_resends"),
-                "n_late", "max_lateness_s", "n_rejected",
-            )
+        marked = log.withColumn("copy", F.coalesce(copy, F.lit(False))).withColumn(
+            "prev_max_ts", F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
         )
+        same = Window.partitionBy("key", "_v", "ts", "copy").orderBy("partition", "offset")
+        marked = marked.withColumn("dup_rank", F.row_number().over(same))
+        record = ~F.col("copy")
+        late = record & (F.col("ts") < F.col("prev_max_ts"))
+        lateness = F.floor((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1_000_000)
+        parts.append(marked.agg(
+            F.lit(feed).alias("feed"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(record, 1)).alias("n_records"),
+            F.count(F.when(F.col("copy"), 1)).alias("n_replayed"),
+            F.count(F.when(record & F.col("tombstone"), 1)).alias("n_tombstones"),
+            F.count(F.when(record & (F.col("dup_rank") > 1), 1)).alias("n_resends"),
+            F.count(F.when(late, 1)).alias("n_late"),
+            F.coalesce(F.max(F.when(late, lateness)), F.lit(0)).cast("bigint")
+            .alias("max_lateness_s"),
+            F.count(F.when(record & ~F.col("valid"), 1)).alias("n_rejected"),
+        ))
     return reduce(DataFrame.unionByName, parts)
