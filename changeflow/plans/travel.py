@@ -421,12 +421,18 @@ NOTIFICATION_COLUMNS = (
 )
 
 
-def _notification(trigger: str, t_partition: Column, t_offset: Column, t_ts: Column,
-                  status: Column) -> list[Column]:
-    identity = F.concat_ws("|", F.lit(trigger), t_partition.cast("string"),
+def notification_columns(trigger: str | Column, t_partition: Column, t_offset: Column,
+                         t_ts: Column, status: Column) -> list[Column]:
+    """The notification record of a (trigger, booking) pair, ``NOTIFICATION_COLUMNS`` in order.
+
+    Expects the booking fields, ``departureAirportInfo`` and ``arrivalAirportInfo`` as columns;
+    ``status`` is the status update in force (a struct, null when there is none).
+    """
+    kind = F.lit(trigger) if isinstance(trigger, str) else trigger
+    identity = F.concat_ws("|", kind, t_partition.cast("string"),
                            t_offset.cast("string"), F.col("bookingId"))
     return [
-        F.lit(trigger).alias("trigger"),
+        kind.alias("trigger"),
         t_partition.alias("trigger_partition"),
         t_offset.alias("trigger_offset"),
         F.col("bookingId"),
@@ -455,7 +461,7 @@ def booking_notifications(logs: TravelLogs) -> DataFrame:
         & (F.col("ts") < expires_at(F.col("departureDate")))
     )
     return rows.select(
-        *_notification("booking", F.col("partition"), F.col("offset"), F.col("ts"),
+        *notification_columns("booking", F.col("partition"), F.col("offset"), F.col("ts"),
                        F.col("update"))
     )
 
@@ -490,7 +496,7 @@ def status_notifications(logs: TravelLogs) -> DataFrame:
     )
     pairs = _fan_out(_versions(logs), updates)
     return pairs.select(
-        *_notification("status", F.col("t_partition"), F.col("t_offset"), F.col("t_ts"),
+        *notification_columns("status", F.col("t_partition"), F.col("t_offset"), F.col("t_ts"),
                        F.col("t_update"))
     )
 
