@@ -33,7 +33,7 @@ def duck_rows(sql: str, base_dir: str, tables: list[str]) -> tuple[list[str], li
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    tbl = con.execute(sql).to_arrow_table()
+    tbl = con.sql(sql).to_arrow_table()
     cols = tbl.column_names
     return cols, [tuple(_norm(r[c]) for c in cols) for r in tbl.to_pylist()]
 
