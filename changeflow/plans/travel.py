@@ -658,45 +658,46 @@ def travel_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: rows, records, replays, tombstones, resends, late records and rejects.
 
-    One window pass per feed, partitioned by record key: copies are rows equal in (partition,
-    offset) to their predecessor, late records fall below the running maximum of earlier
-    records' ts, and resends repeat an earlier record's (key, value, ts). Every count then
-    comes out of one global aggregate, so each feed is shuffled once.
+    All feeds are checked in one plan. Each feed's rows are cut down to their envelope, a
+    tombstone flag, the value as JSON text and the contract verdict (row-local, so still in the
+    scan's stage), and the feeds are unioned. One window pass partitioned by (feed, key) then
+    marks copies (equal in partition and offset to their predecessor), late records (below the
+    running maximum of earlier ts) and resends (repeating an earlier record's key, value and
+    ts), and one aggregate by feed counts them: one shuffle for the window, one for the counts.
     """
     from changeflow.operators.quarantine import is_valid
     from changeflow.schemas import PRODUCT_FEEDS
 
     feeds = Feeds(spark, base_dir)
-    parts = []
-    for feed in (*PRODUCT_FEEDS, *TRAVEL_FEEDS):
-        log = feeds.log(feed).select(
-            "key", "partition", "offset", "ts",
+    log = reduce(DataFrame.unionByName, [
+        feeds.log(feed).select(
+            F.lit(feed).alias("feed"), "key", "partition", "offset", "ts",
             F.col("value").isNull().alias("tombstone"),
             F.to_json(F.struct("value")).alias("_v"),
             is_valid(feed).alias("valid"),
         )
-        w = Window.partitionBy("key").orderBy("partition", "offset")
-        copy = (F.lag("partition").over(w) == F.col("partition")) & (
-            F.lag("offset").over(w) == F.col("offset")
-        )
-        marked = log.withColumn("copy", F.coalesce(copy, F.lit(False))).withColumn(
-            "prev_max_ts", F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        )
-        same = Window.partitionBy("key", "_v", "ts", "copy").orderBy("partition", "offset")
-        marked = marked.withColumn("dup_rank", F.row_number().over(same))
-        record = ~F.col("copy")
-        late = record & (F.col("ts") < F.col("prev_max_ts"))
-        lateness = F.floor((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1_000_000)
-        parts.append(marked.agg(
-            F.lit(feed).alias("feed"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(F.when(record, 1)).alias("n_records"),
-            F.count(F.when(F.col("copy"), 1)).alias("n_replayed"),
-            F.count(F.when(record & F.col("tombstone"), 1)).alias("n_tombstones"),
-            F.count(F.when(record & (F.col("dup_rank") > 1), 1)).alias("n_resends"),
-            F.count(F.when(late, 1)).alias("n_late"),
-            F.coalesce(F.max(F.when(late, lateness)), F.lit(0)).cast("bigint")
-            .alias("max_lateness_s"),
-            F.count(F.when(record & ~F.col("valid"), 1)).alias("n_rejected"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+        for feed in (*PRODUCT_FEEDS, *TRAVEL_FEEDS)
+    ])
+    w = Window.partitionBy("feed", "key").orderBy("partition", "offset")
+    copy = (F.lag("partition").over(w) == F.col("partition")) & (
+        F.lag("offset").over(w) == F.col("offset")
+    )
+    marked = log.withColumn("copy", F.coalesce(copy, F.lit(False))).withColumn(
+        "prev_max_ts", F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    same = Window.partitionBy("feed", "key", "_v", "ts", "copy").orderBy("partition", "offset")
+    marked = marked.withColumn("dup_rank", F.row_number().over(same))
+    record = ~F.col("copy")
+    late = record & (F.col("ts") < F.col("prev_max_ts"))
+    lateness = F.floor((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1_000_000)
+    return marked.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(record, 1)).alias("n_records"),
+        F.count(F.when(F.col("copy"), 1)).alias("n_replayed"),
+        F.count(F.when(record & F.col("tombstone"), 1)).alias("n_tombstones"),
+        F.count(F.when(record & (F.col("dup_rank") > 1), 1)).alias("n_resends"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        F.coalesce(F.max(F.when(late, lateness)), F.lit(0)).cast("bigint")
+        .alias("max_lateness_s"),
+        F.count(F.when(record & ~F.col("valid"), 1)).alias("n_rejected"),
+    )
