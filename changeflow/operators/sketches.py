@@ -39,12 +39,12 @@ def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
     partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(per_task, schema)
     merged = partial.groupBy(item).agg(F.sum("count").alias("count"))
     # The global reduction: subtract the (k+1)-th largest merged count (0 if there are fewer).
-    cut = (
-        merged.orderBy(F.col("count").desc()).limit(k + 1)
-        .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("cut"))
-    )
+    # It is one number, read on the driver and applied as a literal.
+    top = merged.orderBy(F.col("count").desc()).limit(k + 1)
+    cut = top.agg(
+        F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("cut")
+    ).first()["cut"]
     return (
-        merged.crossJoin(F.broadcast(cut))
-        .select(item, (F.col("count") - F.col("cut")).alias("count"))
+        merged.select(item, (F.col("count") - F.lit(cut)).alias("count"))
         .where(F.col("count") > 0)
     )

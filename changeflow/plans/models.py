@@ -95,8 +95,10 @@ def delay_minutes_model(logs: TravelLogs) -> DataFrame:
     """
     train, test = split_by_departure(delay_examples(logs))
     model = fit_delay_model(train)
-    mean = train.agg(F.avg("label").alias("baseline"))
-    return model.transform(test).crossJoin(F.broadcast(mean)).select(
+    # The training mean is one number, read on the driver and carried as a literal.
+    mean = train.agg(F.avg("label").alias("baseline")).first()["baseline"]
+    return model.transform(test).select(
         "flight_key", "eventId", "airline", "route", "weekday", "hour", "delayMinutes",
-        F.col("prediction").alias("predicted"), "baseline",
+        F.col("prediction").alias("predicted"),
+        F.lit(mean).cast("double").alias("baseline"),
     )
