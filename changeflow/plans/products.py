@@ -155,6 +155,26 @@ def product_attribute_map(logs: ProductLogs) -> DataFrame:
     )
 
 
+def last_attribute_events(logs: ProductLogs) -> DataFrame:
+    """The last event (highest offset) per (productSku, attributeId), for the documents.
+
+    Export replays repeat an event verbatim, so they cannot change which event is last; unlike
+    :func:`product_attribute_map`, which counts events, this needs no replay-removal shuffle of
+    the largest feed, only the per-pair aggregate with its map-side partial step.
+    """
+    events = _attribute_events(logs)
+    return events.groupBy(
+        F.col("value.productSku").alias("productSku"),
+        F.col("value.attributeId").alias("attributeId"),
+    ).agg(
+        F.max_by(F.struct("value.attributeName", "value.attributeValue"), "offset").alias("_last")
+    ).select(
+        "productSku", "attributeId",
+        F.col("_last.attributeName").alias("attributeName"),
+        F.col("_last.attributeValue").alias("attributeValue"),
+    )
+
+
 def attribute_maps(attribute_map: DataFrame) -> DataFrame:
     """Gather each product's pairs into ``attributes``: attributeId -> last event, sorted."""
     event = F.struct("attributeId", "productSku", "attributeName", "attributeValue")
@@ -293,7 +313,7 @@ ATTRIBUTES_TYPE = (
 def products_with_attributes(logs: ProductLogs) -> DataFrame:
     """Current descriptions left-joined with attribute maps; no attributes gives ``{}``."""
     desc = current_descriptions(logs).drop("ts", "offset")
-    attrs = attribute_maps(product_attribute_map(logs))
+    attrs = attribute_maps(last_attribute_events(logs))
     return desc.join(attrs, "productSku", "left").select(
         "productSku", *DESCRIPTION_FIELDS,
         F.coalesce("attributes", F.create_map().cast(ATTRIBUTES_TYPE)).alias("attributes"),
@@ -366,7 +386,10 @@ def price_quantiles_approx(logs: ProductLogs, accuracy: int = 10000) -> DataFram
 def orphan_product_records(logs: ProductLogs) -> DataFrame:
     """Current records the product job ignores because their product or partner part is missing."""
     desc = current_descriptions(logs).select("productSku")
-    attr = product_attribute_map(logs).select("productSku", "attributeId")
+    attr = _attribute_events(logs).select(
+        F.col("value.productSku").alias("productSku"),
+        F.col("value.attributeId").alias("attributeId"),
+    ).distinct()
     details = current_variant_details(logs).select("variantSku", "productSku")
     ps = variant_price_stock(logs).select("variantSku")
     complete = details.join(ps, "variantSku", "inner")
