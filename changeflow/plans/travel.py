@@ -278,7 +278,8 @@ def _timeline(logs: TravelLogs) -> DataFrame:
     )
     statuses = _status_records(logs.status_updates, STATUS_FIELDS).select(
         "flight_key", _seq(RANK_STATUS).alias("seq"),
-        F.struct(*[F.col(f).alias(f) for f in STATUS_FIELDS]).alias("update"),
+        F.struct(*[F.col(f).alias(f) for f in STATUS_FIELDS], F.col("ts").alias("ts"))
+        .alias("update"),
     )
     flight_t = flights.schema["flight"].dataType.simpleString()
     booking_t = bookings.schema["booking"].dataType.simpleString()
@@ -485,25 +486,73 @@ def _fan_out(versions: DataFrame, triggers: DataFrame, booked_before_expiry: boo
     return v.join(t, cond, "inner")
 
 
-def status_notifications(logs: TravelLogs) -> DataFrame:
-    """Each status update fanned out to every booking live on its flight at that moment."""
-    updates = _status_records(logs.status_updates, STATUS_FIELDS).where(
-        F.col("ts") < expires_at(F.split(F.col("flight_key"), "_").getItem(0))
-    ).select(
-        "flight_key", _seq(RANK_STATUS).alias("seq"), F.col("partition").alias("t_partition"),
-        F.col("offset").alias("t_offset"), F.col("ts").alias("t_ts"),
-        F.struct(*STATUS_FIELDS).alias("t_update"),
+def _notification_pairs(logs: TravelLogs) -> DataFrame:
+    """Every (trigger, booking) pair of the notification history, from one pass over the line.
+
+    One shuffle puts each flight's time line in one place. Over it, by seq, each row gets the
+    flight version and the status update in force (running ``last``) and the status updates
+    that come after it (a running ``collect_list`` in descending seq; a flight has few). Each
+    matched booking version then gets its next version (a window by flight and booking, on the
+    same partitioning) and emits, when live and booked before expiry, its own booking trigger
+    and every later status update before the next version and before expiry: the status
+    fan-out as an interval within the flight, with no self-join and no second shuffle.
+    """
+    return logs.memo("notification_pairs", lambda: _pairs_from_line(logs))
+
+
+def _pairs_from_line(logs: TravelLogs) -> DataFrame:
+    line = _timeline(logs).where(F.col("flight_key").isNotNull())
+    w = Window.partitionBy("flight_key").orderBy("seq")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("flight_key").orderBy(F.col("seq").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    pairs = _fan_out(_versions(logs), updates)
-    return pairs.select(
-        *notification_columns("status", F.col("t_partition"), F.col("t_offset"), F.col("t_ts"),
-                       F.col("t_update"))
+    trigger = F.when(F.col("update").isNotNull(), F.struct("seq", "update"))
+    rows = line.select(
+        "flight_key", "seq", "booking",
+        F.last("flight", ignorenulls=True).over(upto).alias("flight"),
+        F.last("update", ignorenulls=True).over(upto).alias("in_force"),
+        F.collect_list(trigger).over(later).alias("later"),
+    ).where(F.col("booking").isNotNull() & F.col("flight").isNotNull())
+    version = Window.partitionBy("flight_key", F.col("booking.bookingId")).orderBy("seq")
+    versions = rows.withColumn("next_seq", F.lead("seq").over(version))
+
+    expiry = expires_at(F.col("booking.departureDate"))
+    live = F.col("booking.status").isin(*LIVE_BOOKING_STATUS) & (F.col("booking.ts") < expiry)
+    own = F.array(F.struct(
+        F.lit("booking").alias("kind"), F.col("booking.partition").alias("partition"),
+        F.col("booking.offset").alias("offset"), F.col("booking.ts").alias("ts"),
+        F.col("in_force").alias("status"),
+    ))
+    in_interval = F.filter("later", lambda t: (
+        (F.col("next_seq").isNull() | (t["seq"] < F.col("next_seq")))
+        & (t["update"]["ts"] < expiry)
+    ))
+    fan_out = F.transform(in_interval, lambda t: F.struct(
+        F.lit("status").alias("kind"), t["seq"]["partition"].alias("partition"),
+        t["seq"]["offset"].alias("offset"), t["update"]["ts"].alias("ts"),
+        t["update"].alias("status"),
+    ))
+    pairs = versions.where(live).select(
+        *[F.col(f"booking.{f}").alias(f) for f in BOOKING_FIELDS],
+        F.col("flight.departureAirportInfo").alias("departureAirportInfo"),
+        F.col("flight.arrivalAirportInfo").alias("arrivalAirportInfo"),
+        F.explode(F.concat(own, fan_out)).alias("p"),
     )
+    return pairs.select(*notification_columns(
+        F.col("p.kind"), F.col("p.partition"), F.col("p.offset"), F.col("p.ts"),
+        F.col("p.status"),
+    ))
+
+
+def status_notifications(logs: TravelLogs) -> DataFrame:
+    """Each status update fanned out to every booking live on its flight at that moment."""
+    return _notification_pairs(logs).where(F.col("trigger") == "status")
 
 
 def flight_notifications(logs: TravelLogs) -> DataFrame:
     """Every traveller notification: booking notifications and status fan-outs, a bag union."""
-    return booking_notifications(logs).unionByName(status_notifications(logs))
+    return _notification_pairs(logs)
 
 
 def notification_volume(logs: TravelLogs) -> DataFrame:
