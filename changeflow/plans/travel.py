@@ -487,57 +487,72 @@ def _fan_out(versions: DataFrame, triggers: DataFrame, booked_before_expiry: boo
 
 
 def _notification_pairs(logs: TravelLogs) -> DataFrame:
-    """Every (trigger, booking) pair of the notification history, from one pass over the line.
-
-    One shuffle puts each flight's time line in one place. Over it, by seq, each row gets the
-    flight version and the status update in force (running ``last``) and the status updates
-    that come after it (a running ``collect_list`` in descending seq; a flight has few). Each
-    matched booking version then gets its next version (a window by flight and booking, on the
-    same partitioning) and emits, when live and booked before expiry, its own booking trigger
-    and every later status update before the next version and before expiry: the status
-    fan-out as an interval within the flight, with no self-join and no second shuffle.
+    """Every (trigger, booking) pair of the notification history.
+
+    One shuffle puts each flight's time line in one place; over it, by seq, each booking row
+    gets the flight version and the status update in force (running ``last``), and each matched
+    booking version its next version (a window by flight and booking on the same partitioning).
+    Live versions booked before expiry are left-joined on the flight key to the status updates
+    that fall inside their validity and before expiry: the status fan-out as an interval join,
+    whose work is the size of its output however many updates one flight gets. The first row
+    of each version also carries its own booking notification, so both kinds come out of one
+    plan and the time line is built once.
     """
     return logs.memo("notification_pairs", lambda: _pairs_from_line(logs))
 
 
 def _pairs_from_line(logs: TravelLogs) -> DataFrame:
     line = _timeline(logs).where(F.col("flight_key").isNotNull())
-    w = Window.partitionBy("flight_key").orderBy("seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy("flight_key").orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    upto = Window.partitionBy("flight_key").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    trigger = F.when(F.col("update").isNotNull(), F.struct("seq", "update"))
     rows = line.select(
         "flight_key", "seq", "booking",
         F.last("flight", ignorenulls=True).over(upto).alias("flight"),
         F.last("update", ignorenulls=True).over(upto).alias("in_force"),
-        F.collect_list(trigger).over(later).alias("later"),
     ).where(F.col("booking").isNotNull() & F.col("flight").isNotNull())
     version = Window.partitionBy("flight_key", F.col("booking.bookingId")).orderBy("seq")
-    versions = rows.withColumn("next_seq", F.lead("seq").over(version))
-
     expiry = expires_at(F.col("booking.departureDate"))
     live = F.col("booking.status").isin(*LIVE_BOOKING_STATUS) & (F.col("booking.ts") < expiry)
-    own = F.array(F.struct(
+    versions = rows.withColumn("next_seq", F.lead("seq").over(version)).where(live).select(
+        "flight_key", "seq", "next_seq", "booking", "in_force",
+        F.col("flight.departureAirportInfo").alias("departureAirportInfo"),
+        F.col("flight.arrivalAirportInfo").alias("arrivalAirportInfo"),
+        expiry.alias("expires_at"),
+    ).alias("v")
+    updates = _status_records(logs.status_updates, STATUS_FIELDS).select(
+        F.col("flight_key").alias("t_flight_key"), _seq(RANK_STATUS).alias("t_seq"),
+        F.struct(*STATUS_FIELDS, "ts").alias("t_update"),
+    ).alias("t")
+    cond = (
+        (F.col("v.flight_key") == F.col("t.t_flight_key"))
+        & (F.col("t.t_seq") > F.col("v.seq"))
+        & (F.col("v.next_seq").isNull() | (F.col("t.t_seq") < F.col("v.next_seq")))
+        & (F.col("t.t_update.ts") < F.col("v.expires_at"))
+    )
+    joined = versions.join(updates, cond, "left")
+    per_version = Window.partitionBy(
+        "flight_key", F.col("booking.partition"), F.col("booking.offset")
+    ).orderBy(F.col("t_seq").asc_nulls_first())
+    joined = joined.withColumn("_first", F.row_number().over(per_version) == 1)
+    own = F.when(F.col("_first"), F.array(F.struct(
         F.lit("booking").alias("kind"), F.col("booking.partition").alias("partition"),
         F.col("booking.offset").alias("offset"), F.col("booking.ts").alias("ts"),
         F.col("in_force").alias("status"),
-    ))
-    in_interval = F.filter("later", lambda t: (
-        (F.col("next_seq").isNull() | (t["seq"] < F.col("next_seq")))
-        & (t["update"]["ts"] < expiry)
-    ))
-    fan_out = F.transform(in_interval, lambda t: F.struct(
-        F.lit("status").alias("kind"), t["seq"]["partition"].alias("partition"),
-        t["seq"]["offset"].alias("offset"), t["update"]["ts"].alias("ts"),
-        t["update"].alias("status"),
-    ))
-    pairs = versions.where(live).select(
+    )))
+    fan_out = F.when(F.col("t_seq").isNotNull(), F.array(F.struct(
+        F.lit("status").alias("kind"), F.col("t_seq.partition").alias("partition"),
+        F.col("t_seq.offset").alias("offset"), F.col("t_update.ts").alias("ts"),
+        F.col("t_update").alias("status"),
+    )))
+    empty = F.array().cast(
+        "array<struct<kind:string,partition:int,offset:bigint,ts:timestamp,status:"
+        + line.schema["update"].dataType.simpleString() + ">>"
+    )
+    pairs = joined.select(
         *[F.col(f"booking.{f}").alias(f) for f in BOOKING_FIELDS],
-        F.col("flight.departureAirportInfo").alias("departureAirportInfo"),
-        F.col("flight.arrivalAirportInfo").alias("arrivalAirportInfo"),
-        F.explode(F.concat(own, fan_out)).alias("p"),
+        "departureAirportInfo", "arrivalAirportInfo",
+        F.explode(F.concat(F.coalesce(own, empty), F.coalesce(fan_out, empty))).alias("p"),
     )
     return pairs.select(*notification_columns(
         F.col("p.kind"), F.col("p.partition"), F.col("p.offset"), F.col("p.ts"),
