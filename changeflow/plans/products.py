@@ -447,25 +447,89 @@ def _comparable(doc: DataFrame) -> Column:
     )
 
 
+def _in_snapshots(logs: ProductLogs, cuts: dict[str, str]) -> ProductLogs:
+    """The timed feeds once per snapshot a record is visible in, keys namespaced by snapshot.
+
+    ``cuts`` maps a one-character tag to its instant. A record with ``eff_ts`` at or before a
+    cut is copied under that tag (an ``explode`` in the same stage, so each feed is still read
+    and windowed once), and every key the document plan groups or joins on becomes
+    ``<tag>|<key>``; the plan then builds the documents of all snapshots at once.
+    """
+
+    def tagged(df: DataFrame) -> DataFrame:
+        tags = F.array_compact(F.array(*[
+            F.when(F.col("eff_ts") <= ts_lit(t), F.lit(tag)) for tag, t in cuts.items()
+        ]))
+        return df.withColumn("_snap", F.explode(tags))
+
+    def ns(c: Column) -> Column:
+        return F.concat(F.col("_snap"), F.lit("|"), c)
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return tagged(df).withColumn("key", ns(F.col("key")))
+
+    def owned(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            "value", F.col("value").withField("productSku", ns(F.col("value.productSku")))
+        )
+
+    return ProductLogs(
+        keyed(logs.descriptions),
+        owned(tagged(logs.attributes)),
+        owned(keyed(logs.details)),
+        keyed(logs.prices),
+        keyed(logs.stock),
+    )
+
+
+def _strip_tag(c: Column) -> Column:
+    return c.substr(3, 1 << 30)
+
+
 def product_changelog(
     logs: ProductLogs,
     t1: str = "2024-07-01T00:00:00Z",
     t2: str = "2025-01-01T00:00:00Z",
 ) -> DataFrame:
-    """Product changes between two snapshots, as upserts and deletes, ignoring computedAt."""
-    timed = logs.with_eff_ts()
-    old = product_full_context(timed.up_to(t1), t1)
-    old = old.select("productSku", _comparable(old).alias("_old"))
-    new = product_full_context(timed.up_to(t2), t2)
-    new = new.select("*", _comparable(new).alias("_new"))
-    joined = old.join(new, "productSku", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
-    op = F.when(F.col("_new").isNotNull(), F.lit("upsert")).otherwise(F.lit("delete"))
+    """Product changes between two snapshots, as upserts and deletes, ignoring computedAt.
+
+    Both snapshots' documents come out of one document plan over the feeds tagged by snapshot
+    (see :func:`_in_snapshots`); one aggregate by productSku then pairs each product's old and
+    new document, so every feed is scanned and shuffled once for both.
+    """
+    docs = product_full_context(_in_snapshots(logs.with_eff_ts(), {"1": t1, "2": t2}), t2)
+    clean = docs.select(
+        docs["productSku"].substr(1, 1).alias("_snap"),
+        _strip_tag(F.col("productSku")).alias("productSku"),
+        *DESCRIPTION_FIELDS,
+        F.transform_values(
+            "attributes", lambda _, v: v.withField("productSku", _strip_tag(v["productSku"]))
+        ).alias("attributes"),
+        *[
+            F.transform(c, lambda e: e.withField("variantSku", _strip_tag(e["variantSku"])))
+            .alias(c)
+            for c in ("variants", "discounts", "variant_options")
+        ],
+        "computedAt",
+    )
     cols = [c for c in PRODUCT_COLUMNS if c != "productSku"]
-    return joined.select(
-        "productSku", op.alias("op"),
-        *[F.when(F.col("_new").isNotNull(), F.col(c)).alias(c) for c in cols],
+    doc = F.struct(*[F.col(c) for c in cols])
+    paired = clean.groupBy("productSku").agg(
+        F.first(F.when(F.col("_snap") == "1", doc), ignorenulls=True).alias("_old"),
+        F.first(F.when(F.col("_snap") == "2", doc), ignorenulls=True).alias("_new"),
     )
 
+    def comparable(d: Column) -> Column:
+        return F.when(d.isNotNull(), F.struct(
+            *[d[f] for f in DESCRIPTION_FIELDS],
+            F.array_sort(F.map_entries(d["attributes"])).alias("attributes"),
+            d["variants"], d["discounts"], d["variant_options"],
+        ))
+
+    changed = paired.where(~comparable(F.col("_old")).eqNullSafe(comparable(F.col("_new"))))
+    op = F.when(F.col("_new").isNotNull(), F.lit("upsert")).otherwise(F.lit("delete"))
+    return changed.select("productSku", op.alias("op"), *[F.col(f"_new.{c}").alias(c) for c in cols])
+
 
 def _touched_products(delta: ProductLogs, details_before: DataFrame) -> DataFrame:
     """Products an increment can change: described, attributed, or owning a touched variant."""
