@@ -165,3 +165,61 @@ def test_json_documents_parse_back(spark, sf001):
         for v in doc["variants"]:
             assert set(v) >= {"productSku", "variant", "price", "discount", "stockLevel"}
             assert "discountPrice" in v["discount"]
+
+
+def _two_snapshot_changes(logs, t1, t2):
+    """The changelog by its definition: both snapshots built separately and compared."""
+    from pyspark.sql import functions as F
+
+    timed = logs.with_eff_ts()
+    old = P.product_full_context(timed.up_to(t1), t1)
+    new = P.product_full_context(timed.up_to(t2), t2)
+    old = old.select("productSku", P._comparable(old).alias("_old"))
+    new = new.select("productSku", P._comparable(new).alias("_new"))
+    joined = old.join(new, "productSku", "full_outer").where(
+        ~F.col("_old").eqNullSafe(F.col("_new"))
+    )
+    return sorted(
+        (r.productSku, "upsert" if r._new is not None else "delete", r._new)
+        for r in joined.collect()
+    )
+
+
+def _changes(df):
+    from pyspark.sql import functions as F
+
+    rows = df.select("productSku", "op", F.when(F.col("op") == "upsert", P._comparable(df))
+                     .alias("c")).collect()
+    return sorted((r.productSku, r.op, r.c) for r in rows)
+
+
+def test_changelog_upserts_deletes_and_skips_unchanged(spark):
+    before, after = "2024-03-01 00:00", "2024-09-01 00:00"
+
+    def part(sku, prod, t, o):
+        return [(sku, _detail(sku, prod), t, 0, o)]
+
+    logs = _logs(
+        spark,
+        desc=[("P1", _desc("P1"), before, 0, 1), ("P2", _desc("P2"), before, 0, 2),
+              ("P1", None, after, 0, 3), ("P3", _desc("P3"), after, 0, 4)],
+        details=part("V1", "P1", before, 1) + part("V2", "P2", before, 2)
+        + part("V3", "P3", after, 3),
+        prices=[(v, _price(v, 10.0), before, 0, i) for i, v in enumerate(("V1", "V2", "V3"))],
+        stock=[(v, _stock(v), before, 0, i) for i, v in enumerate(("V1", "V2", "V3"))],
+    )
+    t1, t2 = "2024-07-01T00:00:00Z", "2025-01-01T00:00:00Z"
+    got = _changes(P.product_changelog(logs, t1, t2))
+    assert [(p, op) for p, op, _ in got] == [("P1", "delete"), ("P3", "upsert")]
+    assert got == _two_snapshot_changes(logs, t1, t2)
+
+
+def test_changelog_equals_two_separate_snapshots(spark):
+    from tests.conftest import data_dir
+
+    t1, t2 = "2024-07-01T00:00:00Z", "2025-01-01T00:00:00Z"
+    for folder in ("sf0.001", "odd"):
+        logs = P.ProductLogs.read(spark, data_dir(folder))
+        got = _changes(P.product_changelog(logs, t1, t2))
+        assert got == _two_snapshot_changes(logs, t1, t2)
+        assert got
