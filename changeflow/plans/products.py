@@ -668,14 +668,22 @@ def variant_moves(logs: ProductLogs) -> DataFrame:
                 "currency", "price", "discount", "stockLevel", "availabilityStatus",
                 "lastUpdated"]
 
-    def emit(which: str, sign: int) -> DataFrame:
-        return steps.where(F.col(which).isNotNull()).select(
-            "variantSku", F.col(f"{which}.productSku").alias("productSku"),
-            F.lit(sign).alias("sign"), "feed", "partition", "offset",
-            *[F.col(f"{which}.{c}").alias(c) for c in out_cols[6:]],
-        )
+    # Each step emits the retraction of the old variant and the addition of the new one, as a
+    # one- or two-element array exploded in place, so the history is windowed once.
+    def signed(which: str, sign: int) -> Column:
+        return F.when(F.col(which).isNotNull(), F.struct(
+            F.lit(sign).alias("sign"),
+            *[F.col(f"{which}.{c}").alias(c) for c in ("productSku", *out_cols[6:])],
+        ))
 
-    return emit("prev", -1).unionByName(emit("cv", 1)).select(*out_cols)
+    moves = steps.select(
+        "variantSku", "feed", "partition", "offset",
+        F.explode(F.array_compact(F.array(signed("prev", -1), signed("cv", 1)))).alias("m"),
+    )
+    return moves.select(
+        "variantSku", F.col("m.productSku").alias("productSku"), F.col("m.sign").alias("sign"),
+        "feed", "partition", "offset", *[F.col(f"m.{c}").alias(c) for c in out_cols[6:]],
+    )
 
 
 def product_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
