@@ -384,33 +384,38 @@ def price_quantiles_approx(logs: ProductLogs, accuracy: int = 10000) -> DataFram
 
 
 def orphan_product_records(logs: ProductLogs) -> DataFrame:
-    """Current records the product job ignores because their product or partner part is missing."""
-    desc = current_descriptions(logs).select("productSku")
-    attr = _attribute_events(logs).select(
+    """Current records the product job ignores because their product or partner part is missing.
+
+    One pass: the current detail, price and stock tables are full-outer-joined on variantSku
+    (all three come out of aggregates on that key, so the joins need no further shuffle), which
+    classifies every variant as complete, detail only or price-stock only. The distinct
+    attribute pairs join those rows, and one left join to the current descriptions finds the
+    attributes and complete variants whose product has none.
+    """
+    desc = current_descriptions(logs).select(F.col("productSku").alias("_described"))
+    detail = current_variant_details(logs).select("variantSku", "productSku")
+    price = current_prices(logs).select("variantSku", F.lit(True).alias("_price"))
+    stock = current_stock(logs).select("variantSku", F.lit(True).alias("_stock"))
+    variants = detail.join(price, "variantSku", "full_outer").join(stock, "variantSku", "full_outer")
+    has_detail = F.col("productSku").isNotNull()
+    has_ps = F.col("_price").isNotNull() & F.col("_stock").isNotNull()
+    kind = (
+        F.when(has_detail & has_ps, F.lit("variant"))
+        .when(has_detail, F.lit("detail_only"))
+        .when(has_ps, F.lit("price_stock_only"))
+    )
+    variant_rows = variants.select(
+        kind.alias("kind"), F.col("variantSku").alias("id"), "productSku"
+    ).where(F.col("kind").isNotNull())
+    attribute_rows = _attribute_events(logs).select(
+        F.lit("attribute").alias("kind"), F.col("value.attributeId").alias("id"),
         F.col("value.productSku").alias("productSku"),
-        F.col("value.attributeId").alias("attributeId"),
     ).distinct()
-    details = current_variant_details(logs).select("variantSku", "productSku")
-    ps = variant_price_stock(logs).select("variantSku")
-    complete = details.join(ps, "variantSku", "inner")
-    return reduce(
-        DataFrame.unionByName,
-        [
-            attr.join(desc, "productSku", "left_anti").select(
-                F.lit("attribute").alias("kind"), F.col("attributeId").alias("id"), "productSku"
-            ),
-            complete.join(desc, "productSku", "left_anti").select(
-                F.lit("variant").alias("kind"), F.col("variantSku").alias("id"), "productSku"
-            ),
-            details.join(ps, "variantSku", "left_anti").select(
-                F.lit("detail_only").alias("kind"), F.col("variantSku").alias("id"), "productSku"
-            ),
-            ps.join(details, "variantSku", "left_anti").select(
-                F.lit("price_stock_only").alias("kind"), F.col("variantSku").alias("id"),
-                F.lit(None).cast("string").alias("productSku"),
-            ),
-        ],
-    )
+    rows = attribute_rows.unionByName(variant_rows)
+    needs_product = F.col("kind").isin("attribute", "variant")
+    return rows.join(desc, rows["productSku"] == desc["_described"], "left").where(
+        ~needs_product | F.col("_described").isNull()
+    ).select("kind", "id", "productSku")
 
 
 # ---- history and change -------------------------------------------------------------------
