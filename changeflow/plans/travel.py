@@ -269,7 +269,7 @@ def _timeline(logs: TravelLogs) -> DataFrame:
         F.struct(
             F.col("partition").alias("flight_partition"),
             F.col("offset").alias("flight_offset"),
-            "departureAirport", "departureAirportInfo", "arrivalAirportInfo",
+            "departureAirport", "arrivalAirport", "departureAirportInfo", "arrivalAirportInfo",
         ).alias("flight"),
     )
     bookings = _booking_records(logs).select(
@@ -629,20 +629,56 @@ def departure_notifications(logs: TravelLogs) -> DataFrame:
 
 
 def flight_manifest(logs: TravelLogs, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per current passenger flight with live bookings: class counts and departure status."""
-    live = live_bookings_as_of(logs, as_of)
-    counts = live.groupBy("flight_key").agg(
-        F.count(F.lit(1)).alias("n_live"),
-        F.count(F.when(F.col("flightClass") == "ECONOMY", 1)).alias("n_economy"),
-        F.count(F.when(F.col("flightClass") == "BUSINESS", 1)).alias("n_business"),
-        F.count(F.when(F.col("flightClass") == "FIRST", 1)).alias("n_first"),
-        F.count(F.when(F.col("status") == "CHECKED_IN", 1)).alias("n_checked_in"),
-    )
-    flights = current_flights(logs).select("flight_key", "departureAirport", "arrivalAirport")
+    """Per current passenger flight with live bookings: class counts and departure status.
+
+    One pass over the time line: the as-of window gives each booking row its flight, one
+    aggregate per (flight, booking) keeps the booking's latest version at ``as_of`` (and, in
+    the group of flight rows, the latest flight version), and one aggregate per flight counts
+    the live bookings. Both aggregates run on the line's partitioning by flight key.
+    """
+    t = F.to_timestamp(F.lit(as_of))
+    line = _timeline(logs).where(F.col("flight_key").isNotNull())
+    upto = Window.partitionBy("flight_key").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = line.select(
+        "flight_key", "seq", "flight", "booking",
+        F.last("flight", ignorenulls=True).over(upto).alias("asof_flight"),
+    )
+    is_version = (
+        F.col("booking").isNotNull() & F.col("asof_flight").isNotNull()
+        & (F.col("seq.eff_ts") <= t)
+    )
+    version = F.struct(
+        F.col("booking.status").alias("status"),
+        F.col("booking.flightClass").alias("flightClass"),
+        expires_at(F.col("booking.departureDate")).alias("expires_at"),
+    )
+    per_booking = rows.groupBy("flight_key", F.col("booking.bookingId").alias("bookingId")).agg(
+        F.max_by(F.when(is_version, version), F.when(is_version, F.col("seq"))).alias("v"),
+        F.max_by(F.col("flight"), F.when(F.col("flight").isNotNull(), F.col("seq")))
+        .alias("current"),
+    )
+    live = (
+        F.col("v.status").isin(*LIVE_BOOKING_STATUS) & (F.col("v.expires_at") > t)
+    )
+    per_flight = per_booking.groupBy("flight_key").agg(
+        F.max_by(F.col("current"), F.col("current").isNotNull()).alias("current"),
+        F.count(F.when(live, 1)).alias("n_live"),
+        F.count(F.when(live & (F.col("v.flightClass") == "ECONOMY"), 1)).alias("n_economy"),
+        F.count(F.when(live & (F.col("v.flightClass") == "BUSINESS"), 1)).alias("n_business"),
+        F.count(F.when(live & (F.col("v.flightClass") == "FIRST"), 1)).alias("n_first"),
+        F.count(F.when(live & (F.col("v.status") == "CHECKED_IN"), 1)).alias("n_checked_in"),
+    ).where(F.col("current").isNotNull() & (F.col("n_live") > 0))
+    flights = per_flight.select(
+        "flight_key", F.col("current.departureAirport").alias("departureAirport"),
+        F.col("current.arrivalAirport").alias("arrivalAirport"),
+        "n_live", "n_economy", "n_business", "n_first", "n_checked_in",
+    )
     dep = departure_status(logs).select(
         "flight_key", F.col("status").alias("departure_status"), F.col("newGate").alias("gate")
     )
-    return flights.join(counts, "flight_key", "inner").join(dep, "flight_key", "left")
+    return flights.join(dep, "flight_key", "left")
 
 
 def baggage_status(logs: TravelLogs) -> DataFrame:
