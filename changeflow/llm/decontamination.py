@@ -66,13 +66,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(
         windows(texts, STRIDE).join(asked, "hash")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct(), "benchmark-hits")
+    # A question may begin before the document does: its first words then have no partner.
+    early, size = F.greatest(-F.col("at"), F.lit(0)), F.size("item_words")
     laid = (
         texts.join(hits, "doc_id").join(items.select("item_id", text_words(F.col("text")).alias("item_words")), "item_id")
-        .select("doc_id", "item_id", "at", "item_words", text_words(F.col("text")).alias("words"))
-        .select("doc_id", "item_id", "at", F.size("item_words").alias("n_words"), F.filter(
-            F.transform("item_words", lambda w, i: F.struct(
-                w.alias("asked"), F.get("words", F.col("at") + i).alias("said"))),
-            lambda p: F.coalesce(slot(p["asked"]), p["asked"]) == F.coalesce(slot(p["said"]), p["said"])).alias("same"))
+        .select("doc_id", "item_id", "at", size.alias("n_words"), F.zip_with(
+            F.slice("item_words", early + 1, size),
+            F.slice(text_words(F.col("text")), F.greatest("at", F.lit(0)) + 1, size - early),
+            lambda asked, said: F.struct(asked.alias("asked"), said.alias("said"))).alias("pairs"))
+        .withColumn("same", F.filter("pairs", lambda p: (
+            F.coalesce(slot(p["asked"]), p["asked"]) == F.coalesce(slot(p["said"]), p["said"]))))
         .withColumn("slots", F.array_distinct(F.filter("same", lambda p: slot(p["asked"]).isNotNull())))
     )
     steady = ((F.size(F.array_distinct("slots.asked")) == F.size("slots"))
