@@ -182,7 +182,8 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, add, rest)).otherwise(F.col("text"))
-    return find_personal_data(docs).withColumn("text", clean).select(docs.columns)
+    found = find_personal_data(docs.select("text", F.struct("*").alias("row")))
+    return found.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -147,7 +147,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     roots = connected(links(sets, percent))
     placed = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    # As a table of its own, it lets adaptive execution split the join at a root with very many documents.
+    least = B.stored(placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")), "least-ids")
     return placed.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
