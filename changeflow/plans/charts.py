@@ -75,19 +75,18 @@ def distinct_listeners_per_song_approx(plays: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-def top_songs_approx(plays: DataFrame, counters: int = 2000) -> DataFrame:
-    """Heavy hitters in one pass with bounded memory: Misra-Gries summaries per partition.
+def top_songs_approx(plays: DataFrame, counters: int = 100_000) -> DataFrame:
+    """Heavy hitters in one pass with bounded memory, from Spark's mergeable frequency sketch.
 
-    Each task keeps at most ``counters`` song counters (merging Arrow batches as they come),
-    the per-task summaries are merged with the same rule, and the five largest estimates are
-    returned. Each estimate undercounts by at most N / (counters + 1) plays.
+    The sketch tracks at most ``counters`` songs. Its error shrinks with their number: with
+    fewer songs than three quarters of it the counts are exact.
     """
-    from changeflow.operators.sketches import misra_gries
-
-    summary = misra_gries(plays.select("song_id"), "song_id", counters)
-    top = summary.orderBy(F.col("count").desc(), F.col("song_id").asc()).limit(TOP_N)
-    w = Window.orderBy(F.col("count").desc(), F.col("song_id").asc())
+    sketch = plays.where("song_id IS NOT NULL").agg(
+        F.expr(f"approx_top_k(song_id, {10 * TOP_N}, {counters})").alias("top")
+    )
+    top = sketch.select(F.inline("top")).orderBy(F.col("count").desc(), "item").limit(TOP_N)
+    w = Window.orderBy(F.col("count").desc(), F.col("item").asc())
     return top.select(
-        F.row_number().over(w).alias("rank"), "song_id",
+        F.row_number().over(w).alias("rank"), F.col("item").alias("song_id"),
         F.col("count").cast("bigint").alias("plays_est"),
     )

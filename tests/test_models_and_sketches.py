@@ -3,32 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 
 from pyspark.sql import functions as F
 
-from changeflow.operators.sketches import misra_gries
+from changeflow.plans.charts import top_songs_approx
 from changeflow.plans.models import delay_minutes_model
 from changeflow.plans.travel import TravelLogs
 from changeflow.schemas import TRAVEL_FEEDS
 from tests.logs import empty, log
 
 
-def test_misra_gries_stays_within_its_error_bound(spark):
-    items = ["a"] * 500 + ["b"] * 200 + ["c"] * 100 + [f"x{i}" for i in range(300)]
-    items += [None] * 40  # nulls are not items
-    df = spark.createDataFrame([(i,) for i in items], "item string").repartition(4)
-    k = 5
-    got = {r["item"]: r["count"] for r in misra_gries(df, "item", k).collect()}
-    true = Counter(i for i in items if i is not None)
-    n = sum(true.values())
-    slack = n / (k + 1)
-    assert len(got) <= k
-    for item, count in got.items():
-        assert true[item] - slack <= count <= true[item]
-    for item, count in true.items():
-        if count > slack:
-            assert item in got
+def test_heavy_hitters_rank_the_most_played_songs(spark):
+    songs = [1] * 500 + [3] * 200 + [2] * 200 + [4] * 100 + [5] * 90 + [6] * 80 + list(range(10, 3000))
+    songs += [None] * 400  # plays without a song do not count
+    plays = spark.createDataFrame([(i,) for i in songs], "song_id long").repartition(4)
+    got = [tuple(r) for r in top_songs_approx(plays).collect()]
+    assert got == [(1, 1, 500), (2, 2, 200), (3, 3, 200), (4, 4, 100), (5, 5, 90)]
+    assert top_songs_approx(plays.limit(0)).count() == 0
 
 
 def _flight(number, date, airline):
