@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.words import text_slices
 from changeflow.session import new_work_dir
 
-BUCKET_BYTES = 12 << 20
+BLOCK_BYTES, BUCKET_BYTES = 5 << 20, 12 << 20
 PIECES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()),
                     ("keys", pa.binary()), ("vals", pa.binary())])
 PIECES_DDL = "bucket long, block long, n long, keys binary, vals binary"
@@ -55,7 +55,7 @@ def pack_blocks(docs: DataFrame, name: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=BLOCK_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(part)
