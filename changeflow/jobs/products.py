@@ -63,14 +63,18 @@ def products_with_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.products_with_attributes(ProductLogs.read(spark, base_dir))
 
 
-def product_full_context(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_full_context(
+    spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
+) -> DataFrame:
     """Current nested document of every product."""
-    return plan.product_full_context(ProductLogs.read(spark, base_dir))
+    return plan.product_full_context(ProductLogs.read(spark, base_dir), as_of)
 
 
-def product_json_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_json_documents(
+    spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
+) -> DataFrame:
     """Every current product document as one JSON text."""
-    return plan.product_json_documents(ProductLogs.read(spark, base_dir))
+    return plan.product_json_documents(ProductLogs.read(spark, base_dir), as_of)
 
 
 def product_price_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,14 +102,14 @@ def stock_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.stock_history(ProductLogs.read(spark, base_dir))
 
 
-def prices_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The price table as it stood at a given instant."""
-    return plan.prices_as_of(ProductLogs.read(spark, base_dir))
+def prices_as_of(spark: SparkSession, base_dir: str, **times: str) -> DataFrame:
+    """The price table as it stood at the instant ``as_of``."""
+    return plan.prices_as_of(ProductLogs.read(spark, base_dir), **times)
 
 
-def product_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product changes between two instants as upserts and deletes."""
-    return plan.product_changelog(ProductLogs.read(spark, base_dir))
+def product_changelog(spark: SparkSession, base_dir: str, **times: str) -> DataFrame:
+    """Product changes between the instants ``t1`` and ``t2`` as upserts and deletes."""
+    return plan.product_changelog(ProductLogs.read(spark, base_dir), **times)
 
 
 def variant_moves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,9 +117,9 @@ def variant_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.variant_moves(ProductLogs.read(spark, base_dir))
 
 
-def product_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The product table built up to a cut, then maintained by merging later increments."""
-    return plan.product_table_merge(spark, ProductLogs.read(spark, base_dir))
+def product_table_merge(spark: SparkSession, base_dir: str, **times: str) -> DataFrame:
+    """The product table built up to the instant ``cut``, then kept by merging later increments."""
+    return plan.product_table_merge(spark, ProductLogs.read(spark, base_dir), **times)
 
 
 def product_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

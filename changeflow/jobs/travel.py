@@ -73,9 +73,11 @@ def booking_validity(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.booking_validity(TravelLogs.read(spark, base_dir))
 
 
-def live_bookings_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_bookings_as_of(
+    spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
+) -> DataFrame:
     """Bookings live at an instant on flights not yet expired."""
-    return plan.live_bookings_as_of(TravelLogs.read(spark, base_dir))
+    return plan.live_bookings_as_of(TravelLogs.read(spark, base_dir), as_of)
 
 
 def booking_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,9 +110,11 @@ def departure_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.departure_notifications(TravelLogs.read(spark, base_dir))
 
 
-def flight_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+def flight_manifest(
+    spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
+) -> DataFrame:
     """Live bookings per current flight with class counts and departure status."""
-    return plan.flight_manifest(TravelLogs.read(spark, base_dir))
+    return plan.flight_manifest(TravelLogs.read(spark, base_dir), as_of)
 
 
 def baggage_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,6 +122,11 @@ def baggage_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.baggage_status(TravelLogs.read(spark, base_dir))
 
 
+def baggage_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every bag's whole journey, its duration and the scans that are missing."""
+    return plan.baggage_journeys(TravelLogs.read(spark, base_dir))
+
+
 def baggage_by_flight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bags per flight by latest status."""
     return plan.baggage_by_flight(TravelLogs.read(spark, base_dir))

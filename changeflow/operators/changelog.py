@@ -44,7 +44,7 @@ def key_order_window(key: str | Sequence[str] = "key", order: Sequence[str] = ("
 
 
 def with_eff_ts(
-    df: DataFrame, key: str = "key", ts: str = "ts", order: Sequence[str] = ("offset",),
+    df: DataFrame, key: str = "key", ts: str = "ts", order: Sequence[str] = ("partition", "offset"),
     out: str = "eff_ts",
 ) -> DataFrame:
     """Add the effective event time: the running maximum of ``ts`` per key in offset order.
@@ -77,22 +77,3 @@ def with_eff_ts_distinct(
         .where(~F.col("_copy"))
         .drop("_copy")
     )
-
-
-def with_lateness(df: DataFrame, key: str = "key", ts: str = "ts") -> DataFrame:
-    """Add ``prev_max_ts``: the greatest ``ts`` among the key's earlier records in offset order."""
-    w = key_order_window(key).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn("prev_max_ts", F.max(ts).over(w))
-
-
-def validity_intervals(
-    df: DataFrame, key: str, order: Sequence[str] = ("offset",), start: str = "eff_ts"
-) -> DataFrame:
-    """Each version of a key holds from its ``start`` until the next version's ``start``.
-
-    Adds ``valid_from`` and ``valid_to`` (null for the last version).
-    """
-    w = key_order_window(key, order)
-    return df.withColumn("valid_from", F.col(start)).withColumn(
-        "valid_to", F.lead(start).over(w)
-    )

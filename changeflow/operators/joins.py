@@ -15,24 +15,3 @@ def bounded(table: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """
     small = table.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(table) if small else table), small
-
-
-def lookup_bounded(
-    df: DataFrame,
-    table: DataFrame,
-    code_col: str,
-    table_code: str,
-    table_value: str,
-    out_col: str,
-    max_rows: int,
-) -> DataFrame:
-    """Left-join ``df[code_col]`` to ``table[table_code]``, adding ``table[table_value]`` as
-    ``out_col``. Codes compare exactly; a missing code gives null and never drops a row."""
-    right = table.select(
-        F.col(table_code).alias("_lookup_code"), F.col(table_value).alias(out_col)
-    )
-    right, _ = bounded(right, max_rows)
-    return (
-        df.join(right, df[code_col] == F.col("_lookup_code"), "left")
-        .drop("_lookup_code")
-    )

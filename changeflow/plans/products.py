@@ -695,7 +695,3 @@ def product_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records of the five product feeds, each with its reasons."""
     feeds = Feeds(spark, base_dir)
     return quarantine({f: feeds.log(f) for f in PRODUCT_FEEDS})
-
-
-def replace_logs(logs: ProductLogs, **frames: DataFrame) -> ProductLogs:
-    return replace(logs, **frames)

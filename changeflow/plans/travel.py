@@ -702,6 +702,53 @@ def baggage_status(logs: TravelLogs) -> DataFrame:
     )
 
 
+# A bag's way in order; the three in the middle belong to a connection.
+BAG_STEPS = ("DROPPED_OFF", "LOADED_ON_FLIGHT", "UNLOADED_FROM_FLIGHT", "IN_TRANSIT_TO_CONNECTION",
+             "LOADED_ON_CONNECTION_FLIGHT", "UNLOADED_FROM_CONNECTION_FLIGHT", "ON_BAGGAGE_BELT",
+             "HOLD_NOT_COLLECTED")
+BAG_CONNECTION = BAG_STEPS[3:6]
+
+
+def baggage_journeys(logs: TravelLogs) -> DataFrame:
+    """Every bag's scans in the order of their times, its duration and the steps without a scan.
+
+    Of records with the same baggageId and trackingId the last one counts. A step is missing if
+    the bag has none of it but a later one; a connection's steps only if the bag has another of
+    them. A bag may go from the flight to the hold without the belt.
+    """
+    scan = F.struct(
+        utc_instant(F.col("value.scanTime")).alias("scan_ts"), "value.trackingId",
+        "value.airportCode", "value.location", "value.status", "value.flightNumber",
+        "value.departureDate",
+    )
+    scans = (
+        logs.baggage.where(F.col("value").isNotNull())
+        .groupBy(F.col("value.baggageId").alias("baggageId"), F.col("value.trackingId").alias("_id"))
+        .agg(F.max_by(scan, F.struct("partition", "offset")).alias("scan"))
+    )
+    bags = scans.groupBy("baggageId").agg(
+        F.sort_array(F.collect_list("scan")).alias("scans"),
+        F.min("scan.scan_ts").alias("first"), F.max("scan.scan_ts").alias("last"),
+    )
+    steps = F.array(*[F.lit(s) for s in BAG_STEPS])
+    had = F.col("scans.status")
+    latest = F.array_max(F.transform(had, lambda s: F.array_position(steps, s)))
+    connects = F.arrays_overlap(had, F.array(*[F.lit(s) for s in BAG_CONNECTION]))
+    missing = F.filter(steps, lambda s: (
+        ~F.array_contains(had, s) & (F.array_position(steps, s) < latest)
+        & (s != "ON_BAGGAGE_BELT") & (~s.isin(*BAG_CONNECTION) | connects)
+    ))
+    end = F.element_at("scans", -1)
+    return bags.select(
+        "baggageId", end["flightNumber"].alias("flightNumber"),
+        end["departureDate"].alias("departureDate"),
+        F.transform("scans", lambda s: s.dropFields("flightNumber", "departureDate"))
+        .alias("journey"),
+        F.floor((F.unix_micros("last") - F.unix_micros("first")) / 1_000_000).alias("duration_s"),
+        missing.alias("missing_scans"),
+    )
+
+
 def baggage_by_flight(logs: TravelLogs) -> DataFrame:
     """Bags per flight by their latest status."""
     return baggage_status(logs).groupBy("flightNumber", "departureDate", "status").agg(

@@ -173,14 +173,3 @@ ENUM_FIELDS: dict[str, dict[str, tuple[str, ...]]] = {
     "departure_updates": {"status": DEPARTURE_STATUS},
     "baggage_scans": {"status": BAGGAGE_STATUS},
 }
-
-# ---- output record types shared by several queries ------------------------------------------
-
-VARIANT_SUMMARY = _struct(
-    ("variantSku", S), ("currency", S), ("price", DoubleType()), ("stockLevel", IntegerType()),
-    ("availabilityStatus", S), ("lastUpdated", TS),
-)
-VARIANT_DISCOUNT = _struct(
-    ("variantSku", S), ("discountPrice", DoubleType()), ("validFrom", TS), ("validTo", TS),
-)
-VARIANT_OPTION = _struct(("variantSku", S), ("key", S), ("value", S))

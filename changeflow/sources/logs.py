@@ -73,11 +73,6 @@ class Feeds:
         return self.spark.read.parquet(feed_path(self.base_dir, name))
 
 
-def with_value_fields(df: DataFrame, *fields: str) -> DataFrame:
-    """Lift the named value fields to top-level columns."""
-    return df.select("*", *[F.col(f"value.{f}").alias(f) for f in fields])
-
-
 def read_table_stream(
     spark: SparkSession, base_dir: str, name: str, schema, fmt: str = "parquet", **options: str
 ) -> DataFrame:
