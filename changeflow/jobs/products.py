@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.plans import availability
 from changeflow.plans import products as plan
 from changeflow.plans.products import ProductLogs
 
@@ -125,3 +126,13 @@ def product_table_merge(spark: SparkSession, base_dir: str, **times: str) -> Dat
 def product_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records of the five product feeds with their reasons."""
     return plan.product_feed_quarantine(spark, base_dir)
+
+
+def product_availability(spark: SparkSession, base_dir: str, **times: str) -> DataFrame:
+    """How long each product was listed and could be bought between the instants ``t1`` and ``t2``."""
+    return availability.product_availability(ProductLogs.read(spark, base_dir), **times)
+
+
+def discount_prior_prices(spark: SparkSession, base_dir: str, **options: str | int) -> DataFrame:
+    """The lowest price in the ``days`` before each discount that runs at ``as_of``."""
+    return availability.discount_prior_prices(ProductLogs.read(spark, base_dir), **options)

@@ -24,6 +24,11 @@ def write_notifications(spark: SparkSession, base_dir: str, path: str, mode: str
     write_keyed(travel.flight_notifications(spark, base_dir), "userId", path, mode=mode)
 
 
+def write_gate_changes(spark: SparkSession, base_dir: str, path: str, mode: str = "errorifexists") -> None:
+    """All notices of changed gates and departure times, keyed by userId."""
+    write_keyed(travel.gate_change_notifications(spark, base_dir), "userId", path, mode=mode)
+
+
 def write_rejects(spark: SparkSession, base_dir: str, path: str, mode: str = "errorifexists") -> None:
     """The rejected records of all feeds with their reasons, in one folder for products and one for travel."""
     products.product_feed_quarantine(spark, base_dir).write.mode(mode).parquet(f"{path}/products")

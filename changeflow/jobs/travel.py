@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.plans import travel as plan
+from changeflow.plans import travellers
 from changeflow.plans.travel import TravelLogs
 
 
@@ -110,6 +111,21 @@ def departure_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.departure_notifications(TravelLogs.read(spark, base_dir))
 
 
+def traveller_notification_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each traveller's notifications in time order with their triggers."""
+    return travellers.traveller_notification_history(TravelLogs.read(spark, base_dir))
+
+
+def gate_change_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A notice per live booking when its flight's gate or departure time changes."""
+    return travellers.gate_change_notifications(TravelLogs.read(spark, base_dir))
+
+
+def traveller_connections(spark: SparkSession, base_dir: str, hours: int = 24) -> DataFrame:
+    """Each traveller's connecting flights within ``hours``, and the connections that are missed."""
+    return travellers.traveller_connections(TravelLogs.read(spark, base_dir), hours)
+
+
 def flight_manifest(
     spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
 ) -> DataFrame:

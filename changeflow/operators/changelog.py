@@ -38,9 +38,8 @@ def latest_per_key(
     return out
 
 
-def key_order_window(key: str | Sequence[str] = "key", order: Sequence[str] = ("offset",)):
-    keys = [key] if isinstance(key, str) else list(key)
-    return Window.partitionBy(*keys).orderBy(*order)
+#: Offsets per run when a key's history is split; see :func:`with_eff_ts_split`.
+RUN = 4096
 
 
 def with_eff_ts(
@@ -52,8 +51,34 @@ def with_eff_ts(
     A late record (``ts`` older than an earlier record of its key) takes the time of the newest
     record before it, so effective times never go backwards within a key.
     """
-    w = key_order_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.max(ts).over(w))
+    w = Window.partitionBy(key).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(out, F.max(ts).over(upto))
+
+
+def with_eff_ts_split(df: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
+    """:func:`with_eff_ts` for feeds in which one key may hold much of the log.
+
+    Each key's history is cut into runs of offsets. An aggregate takes each run's greatest ``ts``, a
+    window over the runs carries it forward, and a second window works inside each run, so no task
+    sorts a whole key. ``copy`` marks replays: rows equal in partition and offset to the row before.
+    """
+    # A null key is a group like any other, but would not meet itself in the join.
+    ids = [F.coalesce(F.concat(F.lit("="), k), F.lit("")).alias(f"_{k}") for k in keys]
+    names = [f"_{k}" for k in keys]
+    run = F.floor(F.col("offset") / RUN).alias("_run")
+    tops = df.groupBy(*ids, "partition", run).agg(F.max("ts").alias("_top"))
+    before = Window.partitionBy(*names).orderBy("partition", "_run").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_before", F.max("_top").over(before)).where(F.col("_before").isNotNull()).drop("_top")
+    by = [*names, "partition", "_run"]
+    w = Window.partitionBy(*by).orderBy("offset")
+    inside = F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        df.select("*", *ids, run).join(tops, by, "left")
+        .withColumn("eff_ts", F.greatest(inside, "_before"))
+        .withColumn("copy", F.coalesce(F.lag("offset").over(w) == F.col("offset"), F.lit(False)))
+        .select(*df.columns, "eff_ts", "copy")
+    )
 
 
 def with_eff_ts_distinct(

@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.times import flight_instants
-from changeflow.plans.travel import STATUS_FIELDS, TravelLogs, _status_records, current_flights
+from changeflow.plans.travel import STATUS_FIELDS, TravelLogs, status_records, latest_flights
 
 CATEGORICAL = ("airline", "route", "departureAirport", "arrivalAirport", "weekday", "hour")
 
 
 def delay_examples(logs: TravelLogs) -> DataFrame:
     """One row per reported delay with its flight's features."""
-    delays = _status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).where(
+    delays = status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).where(
         (F.col("status") == "DELAYED") & F.col("delayMinutes").isNotNull()
     ).select("flight_key", "eventId", "partition", "offset", "delayMinutes")
-    flights = current_flights(logs)
+    flights = latest_flights(logs)
     d, dep, _ = flight_instants(
         F.col("departureDate"), F.col("departureTime"), F.col("arrivalTime")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from changeflow.operators.joins import bounded
-from changeflow.plans.travel import TravelLogs, current_airports, current_flights
+from changeflow.plans.travel import TravelLogs, current_airports, latest_flights
 from changeflow.session import new_work_dir
 
 # Route tables stay far below this many edges; above it the edges are shuffled, not broadcast.
@@ -29,7 +29,7 @@ REACHED_SCHEMA = StructType([
 def route_edges(logs: TravelLogs) -> DataFrame:
     """Distinct directed edges between known airports of current passenger flights."""
     codes = current_airports(logs).select("airportCode")
-    flights = current_flights(logs).select(
+    flights = latest_flights(logs).select(
         F.col("departureAirport").alias("src"), F.col("arrivalAirport").alias("dst")
     )
     known_src = codes.withColumnRenamed("airportCode", "src")

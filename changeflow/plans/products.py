@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json import product_document_json
 from changeflow.functions.text import casefold_strip
-from changeflow.operators.changelog import latest_per_key, with_eff_ts, with_eff_ts_distinct
+from changeflow.operators.changelog import (
+    latest_per_key, with_eff_ts, with_eff_ts_distinct, with_eff_ts_split,
+)
 from changeflow.operators.quarantine import quarantine, valid_records
 from changeflow.schemas import FEED_VALUES, PRODUCT_FEEDS
 from changeflow.session import new_work_dir
@@ -65,7 +67,10 @@ class ProductLogs:
 
     def with_eff_ts(self) -> "ProductLogs":
         """Add ``eff_ts`` (running max of ts per record key in offset order) to every feed."""
-        return ProductLogs(*(with_eff_ts(df) for df in self._frames()))
+        return ProductLogs(
+            with_eff_ts(self.descriptions), with_eff_ts_split(self.attributes).drop("copy"),
+            with_eff_ts(self.details), with_eff_ts(self.prices), with_eff_ts(self.stock),
+        )
 
     def up_to(self, t: str | dt.datetime) -> "ProductLogs":
         """Only records with ``eff_ts <= t``; requires :meth:`with_eff_ts` first."""
@@ -119,7 +124,8 @@ def current_stock(logs: ProductLogs) -> DataFrame:
 
 def prices_as_of(logs: ProductLogs, as_of: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """The price table as it stood at ``as_of`` (records with ``eff_ts <= as_of``)."""
-    return current_prices(logs.with_eff_ts().up_to(as_of))
+    timed = with_eff_ts(logs.prices)
+    return current_prices(replace(logs, prices=timed.where(F.col("eff_ts") <= ts_lit(as_of))))
 
 
 # ---- attributes -----------------------------------------------------------------------------
@@ -187,7 +193,7 @@ def attribute_maps(attribute_map: DataFrame) -> DataFrame:
 
 def attribute_history(logs: ProductLogs) -> DataFrame:
     """Every attribute event of each product, in event order (eff_ts, partition, offset)."""
-    events = with_eff_ts_distinct(logs.attributes).where(F.col("value").isNotNull())
+    events = with_eff_ts_split(logs.attributes).where(~F.col("copy") & F.col("value").isNotNull())
     packed = F.struct(
         F.col("eff_ts"), F.col("partition"), F.col("offset"), F.col("value").alias("event")
     )

@@ -25,7 +25,7 @@ from changeflow.functions.ids import uuid7
 from changeflow.functions.keys import expires_at, flight_key
 from changeflow.functions.localize import localized_airport
 from changeflow.functions.times import flight_instants, utc_instant
-from changeflow.operators.changelog import latest_per_key, with_eff_ts_distinct
+from changeflow.operators.changelog import latest_per_key, with_eff_ts_distinct, with_eff_ts_split
 from changeflow.operators.joins import bounded
 from changeflow.operators.quarantine import quarantine, valid_records
 from changeflow.schemas import BOOKING, FEED_VALUES, LIVE_BOOKING_STATUS, TRAVEL_FEEDS
@@ -144,29 +144,26 @@ def enrich_with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _passenger_with_airports(logs: TravelLogs) -> DataFrame:
-    def build():
-        flights = _flight_records(logs).where(F.col("flightCategory") == "PASSENGER")
-        return enrich_with_airports(flights, _airport_lookup(logs))
-
-    return logs.memo("passenger_with_airports", build)
+def passenger_records(logs: TravelLogs) -> DataFrame:
+    return _flight_records(logs).where(F.col("flightCategory") == "PASSENGER")
 
 
 def flights_with_airports(logs: TravelLogs) -> DataFrame:
     """Passenger flight records enriched with their departure and arrival airport records."""
-    return _passenger_with_airports(logs).select(
-        *PASSENGER_COLUMNS, "departureAirportInfo", "arrivalAirportInfo"
-    )
+    return enrich_with_airports(passenger_flights(logs), _airport_lookup(logs))
 
 
-def current_flights(logs: TravelLogs) -> DataFrame:
+def latest_flights(logs: TravelLogs) -> DataFrame:
     """Latest passenger version of every flight key, by (eff_ts, partition, offset)."""
-    rows = _passenger_with_airports(logs)
-    cols = [*PASSENGER_COLUMNS, "departureAirportInfo", "arrivalAirportInfo"]
-    latest = rows.groupBy("flight_key").agg(
-        F.max_by(F.struct(*cols), F.struct("eff_ts", "partition", "offset")).alias("_r")
+    latest = passenger_records(logs).groupBy("flight_key").agg(
+        F.max_by(F.struct(*PASSENGER_COLUMNS), F.struct("eff_ts", "partition", "offset")).alias("_r")
     )
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in PASSENGER_COLUMNS])
+
+
+def current_flights(logs: TravelLogs) -> DataFrame:
+    """The latest passenger version of every flight with its airport records."""
+    return enrich_with_airports(latest_flights(logs), _airport_lookup(logs))
 
 
 def flight_times_normalized(logs: TravelLogs) -> DataFrame:
@@ -239,7 +236,7 @@ def bookings_by_flight(logs: TravelLogs) -> DataFrame:
 # ---- status updates -------------------------------------------------------------------------
 
 
-def _status_records(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def status_records(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     timed = with_eff_ts_distinct(log)
     return timed.where(F.col("value").isNotNull()).select(
         "partition", "offset", flight_key().alias("flight_key"),
@@ -250,7 +247,7 @@ def _status_records(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def current_flight_status(logs: TravelLogs) -> DataFrame:
     """Latest reported status of every flight key, with the number of updates."""
     fields = ("eventId", *STATUS_FIELDS)
-    recs = _status_records(logs.status_updates, fields)
+    recs = status_records(logs.status_updates, fields)
     grouped = recs.groupBy("flight_key").agg(
         F.max_by(F.struct(*fields), F.struct("eff_ts", "partition", "offset")).alias("_r"),
         F.count(F.lit(1)).alias("n_updates"),
@@ -264,22 +261,21 @@ def current_flight_status(logs: TravelLogs) -> DataFrame:
 
 def _timeline(logs: TravelLogs) -> DataFrame:
     """Flights, bookings and status updates of each flight key on one ordered time line."""
-    flights = _passenger_with_airports(logs).select(
+    flights = passenger_records(logs).select(
         "flight_key", _seq(RANK_FLIGHT).alias("seq"),
         F.struct(
             F.col("partition").alias("flight_partition"),
             F.col("offset").alias("flight_offset"),
-            "departureAirport", "arrivalAirport", "departureAirportInfo", "arrivalAirportInfo",
+            "departureAirport", "arrivalAirport",
         ).alias("flight"),
     )
     bookings = _booking_records(logs).select(
         "flight_key", _seq(RANK_BOOKING).alias("seq"),
         F.struct("partition", "offset", *BOOKING_FIELDS, "ts", "eff_ts").alias("booking"),
     )
-    statuses = _status_records(logs.status_updates, STATUS_FIELDS).select(
+    statuses = status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).select(
         "flight_key", _seq(RANK_STATUS).alias("seq"),
-        F.struct(*[F.col(f).alias(f) for f in STATUS_FIELDS], F.col("ts").alias("ts"))
-        .alias("update"),
+        F.struct("eventId", *STATUS_FIELDS, "ts").alias("update"),
     )
     flight_t = flights.schema["flight"].dataType.simpleString()
     booking_t = bookings.schema["booking"].dataType.simpleString()
@@ -336,16 +332,15 @@ def _flatten_matches(logs: TravelLogs) -> DataFrame:
                                                     "eff_ts")],
         F.col("flight.flight_partition").alias("flight_partition"),
         F.col("flight.flight_offset").alias("flight_offset"),
-        F.col("flight.departureAirport").alias("flight_departureAirport"),
-        F.col("flight.departureAirportInfo").alias("departureAirportInfo"),
-        F.col("flight.arrivalAirportInfo").alias("arrivalAirportInfo"),
+        F.col("flight.departureAirport").alias("departureAirport"),
+        F.col("flight.arrivalAirport").alias("arrivalAirport"),
         F.col("update").alias("update"),
     )
 
 
 def booking_flight_asof(logs: TravelLogs) -> DataFrame:
     """Each booking record joined to the passenger flight version current when it arrived."""
-    return _asof_rows(logs).select(*ASOF_COLUMNS)
+    return enrich_with_airports(_asof_rows(logs), _airport_lookup(logs)).select(*ASOF_COLUMNS)
 
 
 def unmatched_bookings(logs: TravelLogs) -> DataFrame:
@@ -361,7 +356,7 @@ def unmatched_bookings(logs: TravelLogs) -> DataFrame:
 
 def localized_airports(logs: TravelLogs) -> DataFrame:
     """Each matched booking's two airports cut down to English plus the preferred language."""
-    return _asof_rows(logs).select(
+    return enrich_with_airports(_asof_rows(logs), _airport_lookup(logs)).select(
         "partition", "offset", "preferredLanguage",
         localized_airport(F.col("departureAirportInfo"), F.col("preferredLanguage"))
         .alias("departureAirport"),
@@ -461,7 +456,7 @@ def booking_notifications(logs: TravelLogs) -> DataFrame:
         F.col("status").isin(*LIVE_BOOKING_STATUS)
         & (F.col("ts") < expires_at(F.col("departureDate")))
     )
-    return rows.select(
+    return enrich_with_airports(rows, _airport_lookup(logs)).select(
         *notification_columns("booking", F.col("partition"), F.col("offset"), F.col("ts"),
                        F.col("update"))
     )
@@ -486,7 +481,7 @@ def _fan_out(versions: DataFrame, triggers: DataFrame, booked_before_expiry: boo
     return v.join(t, cond, "inner")
 
 
-def _notification_pairs(logs: TravelLogs) -> DataFrame:
+def notification_pairs(logs: TravelLogs) -> DataFrame:
     """Every (trigger, booking) pair of the notification history.
 
     One shuffle puts each flight's time line in one place; over it, by seq, each booking row
@@ -516,13 +511,13 @@ def _pairs_from_line(logs: TravelLogs) -> DataFrame:
     live = F.col("booking.status").isin(*LIVE_BOOKING_STATUS) & (F.col("booking.ts") < expiry)
     versions = rows.withColumn("next_seq", F.lead("seq").over(version)).where(live).select(
         "flight_key", "seq", "next_seq", "booking", "in_force",
-        F.col("flight.departureAirportInfo").alias("departureAirportInfo"),
-        F.col("flight.arrivalAirportInfo").alias("arrivalAirportInfo"),
+        F.col("flight.departureAirport").alias("departureAirport"),
+        F.col("flight.arrivalAirport").alias("arrivalAirport"),
         expiry.alias("expires_at"),
     ).alias("v")
-    updates = _status_records(logs.status_updates, STATUS_FIELDS).select(
+    updates = status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).select(
         F.col("flight_key").alias("t_flight_key"), _seq(RANK_STATUS).alias("t_seq"),
-        F.struct(*STATUS_FIELDS, "ts").alias("t_update"),
+        F.struct("eventId", *STATUS_FIELDS, "ts").alias("t_update"),
     ).alias("t")
     cond = (
         (F.col("v.flight_key") == F.col("t.t_flight_key"))
@@ -551,23 +546,24 @@ def _pairs_from_line(logs: TravelLogs) -> DataFrame:
     )
     pairs = joined.select(
         *[F.col(f"booking.{f}").alias(f) for f in BOOKING_FIELDS],
-        "departureAirportInfo", "arrivalAirportInfo",
+        "departureAirport", "arrivalAirport",
         F.explode(F.concat(F.coalesce(own, empty), F.coalesce(fan_out, empty))).alias("p"),
     )
-    return pairs.select(*notification_columns(
+    return enrich_with_airports(pairs, _airport_lookup(logs)).select(*notification_columns(
         F.col("p.kind"), F.col("p.partition"), F.col("p.offset"), F.col("p.ts"),
         F.col("p.status"),
-    ))
+    ), F.col("status").alias("booking_status"),
+        F.when(F.col("p.kind") == "status", F.col("p.status.eventId")).alias("event_id"))
 
 
 def status_notifications(logs: TravelLogs) -> DataFrame:
     """Each status update fanned out to every booking live on its flight at that moment."""
-    return _notification_pairs(logs).where(F.col("trigger") == "status")
+    return flight_notifications(logs).where(F.col("trigger") == "status")
 
 
 def flight_notifications(logs: TravelLogs) -> DataFrame:
     """Every traveller notification: booking notifications and status fan-outs, a bag union."""
-    return _notification_pairs(logs)
+    return notification_pairs(logs).select(*NOTIFICATION_COLUMNS)
 
 
 def notification_volume(logs: TravelLogs) -> DataFrame:
@@ -609,17 +605,26 @@ def departure_status(logs: TravelLogs) -> DataFrame:
     )
 
 
-def departure_notifications(logs: TravelLogs) -> DataFrame:
-    """Each departure update fanned out to the bookings live on that flight."""
-    fields = ("status", "delayMinutes", "newGate")
-    ups = _status_records(logs.departures, fields).where(
+def departure_pairs(logs: TravelLogs, updates: DataFrame) -> DataFrame:
+    """Departure records paired with the bookings live on their flight, as ``t`` and ``v``.
+
+    ``updates`` has ``flight_key``, ``partition``, ``offset``, ``ts`` and ``eff_ts``; its other
+    columns come along in the struct ``t_update``. Records after their flight's expiry pair with none.
+    """
+    rest = [c for c in updates.columns if c not in ("flight_key", "partition", "offset", "eff_ts")]
+    ups = updates.where(
         F.col("ts") < expires_at(F.split(F.col("flight_key"), "_").getItem(0))
     ).select(
         "flight_key", _seq(RANK_STATUS).alias("seq"), F.col("partition").alias("t_partition"),
-        F.col("offset").alias("t_offset"), F.struct(*fields).alias("t_update"),
+        F.col("offset").alias("t_offset"), F.struct(*rest).alias("t_update"),
     )
-    pairs = _fan_out(_versions(logs), ups, booked_before_expiry=False)
-    return pairs.select(
+    return _fan_out(_versions(logs), ups, booked_before_expiry=False)
+
+
+def departure_notifications(logs: TravelLogs) -> DataFrame:
+    """Each departure update fanned out to the bookings live on that flight."""
+    updates = status_records(logs.departures, ("status", "delayMinutes", "newGate"))
+    return departure_pairs(logs, updates).select(
         F.col("t_partition").alias("partition"), F.col("t_offset").alias("offset"),
         "bookingId", F.col("v.flight_key").alias("flight_key"), "userId", "contactPreference",
         F.col("t_update.status").alias("status"),
@@ -775,17 +780,17 @@ def distinct_travellers_per_airport_approx(logs: TravelLogs, rsd: float = 0.01)
     HyperLogLog++ sketches merge map-side, so the hub airport is not gathered into one task.
     """
     rows = _asof_rows(logs).where(F.col("status").isin(*LIVE_BOOKING_STATUS))
-    return rows.groupBy(F.col("flight_departureAirport").alias("airportCode")).agg(
+    return rows.groupBy(F.col("departureAirport").alias("airportCode")).agg(
         F.approx_count_distinct("userId", rsd).alias("n_travellers")
     )
 
 
 def delay_percentiles_approx(logs: TravelLogs, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of reported delays per airline and airport."""
-    delays = _status_records(logs.status_updates, STATUS_FIELDS).where(
+    delays = status_records(logs.status_updates, STATUS_FIELDS).where(
         (F.col("status") == "DELAYED") & F.col("delayMinutes").isNotNull()
     ).select("flight_key", "delayMinutes")
-    flights = current_flights(logs).select("flight_key", "airline", "departureAirport")
+    flights = latest_flights(logs).select("flight_key", "airline", "departureAirport")
     q = F.percentile_approx("delayMinutes", [0.5, 0.95], accuracy)
     return (
         delays.join(flights, "flight_key", "inner")
@@ -805,12 +810,9 @@ def travel_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: rows, records, replays, tombstones, resends, late records and rejects.
 
-    All feeds are checked in one plan. Each feed's rows are cut down to their envelope, a
-    tombstone flag, the value as JSON text and the contract verdict (row-local, so still in the
-    scan's stage), and the feeds are unioned. One window pass partitioned by (feed, key) then
-    marks copies (equal in partition and offset to their predecessor), late records (below the
-    running maximum of earlier ts) and resends (repeating an earlier record's key, value and
-    ts), and one aggregate by feed counts them: one shuffle for the window, one for the counts.
+    All feeds are checked in one plan over their envelopes, with values cut down to a digest. The
+    effective time finds late records (their own ts is below it). An aggregate by key, value and ts
+    then finds resends, and one by feed adds up. Each step splits or pre-aggregates busy keys.
     """
     from changeflow.operators.quarantine import is_valid
     from changeflow.schemas import PRODUCT_FEEDS
@@ -820,31 +822,29 @@ def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
         feeds.log(feed).select(
             F.lit(feed).alias("feed"), "key", "partition", "offset", "ts",
             F.col("value").isNull().alias("tombstone"),
-            F.to_json(F.struct("value")).alias("_v"),
+            F.md5(F.to_json(F.struct("value"))).alias("digest"),
             is_valid(feed).alias("valid"),
         )
         for feed in (*PRODUCT_FEEDS, *TRAVEL_FEEDS)
     ])
-    w = Window.partitionBy("feed", "key").orderBy("partition", "offset")
-    copy = (F.lag("partition").over(w) == F.col("partition")) & (
-        F.lag("offset").over(w) == F.col("offset")
-    )
-    marked = log.withColumn("copy", F.coalesce(copy, F.lit(False))).withColumn(
-        "prev_max_ts", F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    same = Window.partitionBy("feed", "key", "_v", "ts", "copy").orderBy("partition", "offset")
-    marked = marked.withColumn("dup_rank", F.row_number().over(same))
     record = ~F.col("copy")
-    late = record & (F.col("ts") < F.col("prev_max_ts"))
-    lateness = F.floor((F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1_000_000)
-    return marked.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(record, 1)).alias("n_records"),
-        F.count(F.when(F.col("copy"), 1)).alias("n_replayed"),
-        F.count(F.when(record & F.col("tombstone"), 1)).alias("n_tombstones"),
-        F.count(F.when(record & (F.col("dup_rank") > 1), 1)).alias("n_resends"),
-        F.count(F.when(late, 1)).alias("n_late"),
-        F.coalesce(F.max(F.when(late, lateness)), F.lit(0)).cast("bigint")
-        .alias("max_lateness_s"),
-        F.count(F.when(record & ~F.col("valid"), 1)).alias("n_rejected"),
+    late = record & (F.col("ts") < F.col("eff_ts"))
+    lateness = F.floor((F.unix_micros("eff_ts") - F.unix_micros("ts")) / 1_000_000)
+    sent = with_eff_ts_split(log, ("feed", "key")).groupBy("feed", "key", "digest", "ts").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(record, 1)).alias("records"),
+        F.count(F.when(record & F.col("tombstone"), 1)).alias("tombstones"),
+        F.count(F.when(late, 1)).alias("late"),
+        F.max(F.when(late, lateness)).alias("lateness"),
+        F.count(F.when(record & ~F.col("valid"), 1)).alias("rejected"),
+    )
+    return sent.groupBy("feed").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("records").alias("n_records"),
+        F.sum(F.col("rows") - F.col("records")).alias("n_replayed"),
+        F.sum("tombstones").alias("n_tombstones"),
+        F.sum(F.greatest(F.col("records") - 1, F.lit(0))).alias("n_resends"),
+        F.sum("late").alias("n_late"),
+        F.coalesce(F.max("lateness"), F.lit(0)).cast("bigint").alias("max_lateness_s"),
+        F.sum("rejected").alias("n_rejected"),
     )
