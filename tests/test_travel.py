@@ -172,7 +172,7 @@ def test_status_fan_out_matches_brute_force(spark, sf001):
     for r in T._asof_rows(logs).select("flight_key", "bookingId", "seq", "status", "ts",
                                         "departureDate").collect():
         versions[r.flight_key].append(r)
-    updates = T._status_records(logs.status_updates, T.STATUS_FIELDS).select(
+    updates = T.status_records(logs.status_updates, T.STATUS_FIELDS).select(
         "flight_key", "partition", "offset", "ts", "eff_ts").collect()
     def expiry(date):
         try:
