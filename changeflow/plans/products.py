@@ -84,6 +84,37 @@ class ProductLogs:
             cond = cond & (F.col("eff_ts") <= ts_lit(hi))
         return ProductLogs(*(df.where(cond) for df in self._frames()))
 
+    def of_products(self, products: DataFrame) -> "ProductLogs":
+        """Only the records that can shape the documents of ``products`` (distinct ``productSku``).
+
+        A document reads its product's description, its attributes and the variants whose current
+        detail names it. Each such variant has a detail record that names the product, so the
+        variant feeds are cut to the variants that ever named one of the products.
+        """
+        named = F.col("value.productSku") == products["productSku"]
+        variants = (
+            self.details.where(F.col("value").isNotNull()).join(products, named, "left_semi")
+            .select(F.col("key").alias("variantSku")).distinct()
+        )
+
+        def by_variant(df: DataFrame) -> DataFrame:
+            return df.join(variants, df["key"] == variants["variantSku"], "left_semi")
+
+        described = self.descriptions["key"] == products["productSku"]
+        return ProductLogs(
+            self.descriptions.join(products, described, "left_semi"),
+            self.attributes.join(products, named, "left_semi"),
+            by_variant(self.details), by_variant(self.prices), by_variant(self.stock),
+        )
+
+    def stored(self, path: str) -> "ProductLogs":
+        """The same records written under ``path`` and read back, so later reads start there."""
+        frames = []
+        for feed, df in zip(PRODUCT_FEEDS, self._frames()):
+            df.write.parquet(f"{path}/{feed}")
+            frames.append(df.sparkSession.read.schema(df.schema).parquet(f"{path}/{feed}"))
+        return ProductLogs(*frames)
+
     def _frames(self) -> tuple[DataFrame, ...]:
         return (self.descriptions, self.attributes, self.details, self.prices, self.stock)
 
@@ -458,6 +489,15 @@ def _comparable(doc: DataFrame) -> Column:
     )
 
 
+def comparable_document(doc: Column) -> Column:
+    """:func:`_comparable` for a document held in one struct column; null stays null."""
+    return F.when(doc.isNotNull(), F.struct(
+        *[doc[f] for f in DESCRIPTION_FIELDS],
+        F.array_sort(F.map_entries(doc["attributes"])).alias("attributes"),
+        doc["variants"], doc["discounts"], doc["variant_options"],
+    ))
+
+
 def _in_snapshots(logs: ProductLogs, cuts: dict[str, str]) -> ProductLogs:
     """The timed feeds once per snapshot a record is visible in, keys namespaced by snapshot.
 
@@ -530,19 +570,14 @@ def product_changelog(
         F.first(F.when(F.col("_snap") == "2", doc), ignorenulls=True).alias("_new"),
     )
 
-    def comparable(d: Column) -> Column:
-        return F.when(d.isNotNull(), F.struct(
-            *[d[f] for f in DESCRIPTION_FIELDS],
-            F.array_sort(F.map_entries(d["attributes"])).alias("attributes"),
-            d["variants"], d["discounts"], d["variant_options"],
-        ))
-
-    changed = paired.where(~comparable(F.col("_old")).eqNullSafe(comparable(F.col("_new"))))
+    changed = paired.where(
+        ~comparable_document(F.col("_old")).eqNullSafe(comparable_document(F.col("_new")))
+    )
     op = F.when(F.col("_new").isNotNull(), F.lit("upsert")).otherwise(F.lit("delete"))
     return changed.select("productSku", op.alias("op"), *[F.col(f"_new.{c}").alias(c) for c in cols])
 
 
-def _touched_products(delta: ProductLogs, details_before: DataFrame) -> DataFrame:
+def touched_products(delta: ProductLogs, details_before: DataFrame) -> DataFrame:
     """Products an increment can change: described, attributed, or owning a touched variant."""
     touched_variants = reduce(
         DataFrame.unionByName,
@@ -571,15 +606,11 @@ def _touched_products(delta: ProductLogs, details_before: DataFrame) -> DataFram
     ).where(F.col("productSku").isNotNull()).distinct()
 
 
-def merge_increment(
-    table: DataFrame, logs_until: ProductLogs, delta: ProductLogs, details_before: DataFrame,
-    computed_at: str | dt.datetime,
-) -> DataFrame:
-    """Apply one increment: recompute the touched products and upsert or delete them."""
-    touched = _touched_products(delta, details_before)
-    fresh = product_full_context(logs_until, computed_at).join(touched, "productSku", "left_semi")
-    kept = table.join(touched, "productSku", "left_anti")
-    return kept.unionByName(fresh)
+def current_table(changes: DataFrame) -> DataFrame:
+    """The product table that ``changes`` add up to: the last version of each product, if it has one."""
+    columns = [c for c in PRODUCT_COLUMNS if c != "productSku"]
+    latest = changes.groupBy("productSku").agg(F.max_by(F.struct(*columns), "version").alias("doc"))
+    return latest.where(F.col("doc.computedAt").isNotNull()).select("productSku", "doc.*")
 
 
 def product_table_merge(
@@ -591,26 +622,29 @@ def product_table_merge(
 ) -> DataFrame:
     """Build the product table from records up to ``cut``, then merge later increments.
 
-    Each version of the table is written under the session's checkpoint folder and read back,
-    which cuts the lineage between increments. Re-applying an increment changes nothing, since
-    touched products are recomputed from all records up to the increment's end.
+    ``increments`` are the instants up to which records arrive each time; None is the end. An
+    increment rebuilds the products it touches from their own records, and writes only these: their new
+    documents, or a row of nulls for a product that no longer has one. Reading the table keeps
+    each product's last version, so applying an increment again changes nothing.
+
+    The table lies in a new folder under the session's checkpoint folder. So do the feeds with
+    their effective times, which are worked out once.
     """
-    timed = logs.with_eff_ts()
     work = new_work_dir(spark, "product_table")
-    table = product_full_context(timed.up_to(cut), computed_at)
-    table.write.mode("overwrite").parquet(f"{work}/v0")
-    table = spark.read.parquet(f"{work}/v0")
-    lo: str | None = cut
+    timed = logs.with_eff_ts().stored(f"{work}/log")
+    product_full_context(timed.up_to(cut), computed_at).write.parquet(f"{work}/table/version=0")
+    lo = cut
     for i, hi in enumerate(increments, start=1):
-        until = timed if hi is None else timed.up_to(hi)
         before = current_variant_details(timed.up_to(lo))
-        table = merge_increment(table, until, timed.after(lo, hi), before, computed_at)
-        table.write.mode("overwrite").parquet(f"{work}/v{i}")
-        table = spark.read.parquet(f"{work}/v{i}")
-        lo = hi
+        touched_products(timed.after(lo, hi), before).write.parquet(f"{work}/touched/{i}")
+        touched = spark.read.schema("productSku string").parquet(f"{work}/touched/{i}")
+        until = timed if hi is None else timed.up_to(hi)
+        fresh = product_full_context(until.of_products(touched), computed_at)
+        touched.join(fresh, "productSku", "left").write.parquet(f"{work}/table/version={i}")
         if hi is None:
             break
-    return table.select(*PRODUCT_COLUMNS)
+        lo = hi
+    return current_table(spark.read.parquet(f"{work}/table")).select(*PRODUCT_COLUMNS)
 
 
 def variant_moves(logs: ProductLogs) -> DataFrame:
