@@ -37,17 +37,23 @@ def slot(word: Column) -> Column:
 def windows(texts: DataFrame, stride: int) -> DataFrame:
     """``texts`` (an id and ``text``) as (id, at, hash) of every ``stride``-th window of its template.
 
-    In the template, typed words are placeholders. It is a column of its own, as the windows' function would
-    otherwise build it anew for each of them.
+    In the template, typed words are placeholders. Where a window has no other words, as in a text in
+    capitals, its words count in lower case instead, and only numbers and units are placeholders.
+
+    Words and template are columns of their own, as the windows' function would otherwise build them anew for each.
     """
     key = texts.columns[0]
-    template = texts.select(key, F.transform(text_words(F.col("text")), lambda w: F.coalesce(slot(w), w)).alias("words"))
+    words = texts.select(key, text_words(F.col("text")).alias("said"))
+    template = words.select(key, "said", F.transform("said", lambda w: F.coalesce(slot(w), w)).alias("words"))
+
+    def shape(i: Column) -> Column:
+        typed = F.slice("words", i, WINDOW)
+        small = F.transform(F.slice("said", i, WINDOW), lambda w: F.coalesce(slot(F.lower(w)), F.lower(w)))
+        return F.when(F.exists(typed, lambda w: ~w.startswith("<")), typed).otherwise(small)
+
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1, F.lit(stride)))
-    hashed = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.array_join(F.slice("words", i, WINDOW), " ")).alias("hash")))
-    # A window of names alone says nothing and is very common in texts in capitals.
-    names = F.xxhash64(F.lit(" ".join(["<name>"] * WINDOW)))
-    return template.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.hash").where(F.col("hash") != names)
+    hashed = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.array_join(shape(i), " ")).alias("hash")))
+    return template.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.hash")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -55,13 +61,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes (doc_id, text) and (item_id, text). Windows of word templates are joined by hash. For each
     place they suggest, the whole question is laid against the document: ``PERCENT`` of its words must agree
-    as templates, and each number, name or unit must stand for the same one throughout.
+    as templates or but for their case, and each number, name or unit must stand for the same one throughout.
+    Questions are also looked for in lower case, which finds quotes in small letters or capitals.
 
     Questions of fewer than ``WINDOW`` words are not looked for. Null and empty texts match nothing,
     nor do rows without an id. Repeated rows give one result.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    asked, _ = bounded(windows(items, 1).withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
+    small = items.withColumn("text", F.lower("text"))
+    asked, _ = bounded(windows(items, 1).union(windows(small, 1)).distinct().withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     hits = stored(
         windows(texts, STRIDE).join(asked, "hash")
@@ -75,8 +83,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.slice(text_words(F.col("text")), F.greatest("at", F.lit(0)) + 1, size - early),
             lambda asked, said: F.struct(asked.alias("asked"), said.alias("said"))).alias("pairs"))
         .withColumn("same", F.filter("pairs", lambda p: (
-            F.coalesce(slot(p["asked"]), p["asked"]) == F.coalesce(slot(p["said"]), p["said"]))))
-        .withColumn("slots", F.array_distinct(F.filter("same", lambda p: slot(p["asked"]).isNotNull())))
+            (F.coalesce(slot(p["asked"]), p["asked"]) == F.coalesce(slot(p["said"]), p["said"]))
+            | (F.lower(p["asked"]) == F.lower(p["said"])))))
+        .withColumn("slots", F.array_distinct(F.transform(
+            F.filter("same", lambda p: slot(p["asked"]).isNotNull()),
+            lambda p: F.struct(F.lower(p["asked"]).alias("asked"), F.lower(p["said"]).alias("said")))))
     )
     steady = ((F.size(F.array_distinct("slots.asked")) == F.size("slots"))
               & (F.size(F.array_distinct("slots.said")) == F.size("slots")))

@@ -197,12 +197,13 @@ def test_benchmark_questions_are_found_with_other_slots(spark):
     other = asked.replace("Anna", "Maria").replace("12", "7").replace("3 euros", "2 dollars").replace("euros", "dollars")
     around = " ".join(made_up(50, 9))
     rows = [(1, f"{around} {asked}, {around}"), (2, f"{other} {around}"), (3, around), (4, None), (5, ""), (None, asked),
-            (6, other.replace("7 of", "9 of")), (7, " ".join(asked.split()[:9])), (1, asked), (8, "THE END OF ALL THINGS IS NEAR NOW AND HERE " * 9)]
+            (6, other.replace("7 of", "9 of")), (7, " ".join(asked.split()[:9])), (1, asked), (8, "THE END OF ALL THINGS IS NEAR NOW AND HERE " * 9),
+            (9, f"{around}!! {asked.upper()}!!"), (10, f"{asked.lower()} {around}")]
     items = spark.createDataFrame([(10, asked), (11, "too short"), (12, None)], "item_id long, text string")
     got = decontamination.benchmark_matches(frame(spark, rows), items)
     # 6 uses two numbers where the question has one, and 7 quotes less than half of it.
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (2, 10)}
-    assert decontamination.without_benchmark(frame(spark, rows), items).count() == len(rows) - 3
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (2, 10), (9, 10), (10, 10)}
+    assert decontamination.without_benchmark(frame(spark, rows), items).count() == len(rows) - 5
 
 
 def _held_out(spark, job, column):
