@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from changeflow.llm.blocks import stored
 from changeflow.operators.joins import bounded
 
+#: Words in a window. A shorter question is one window as a whole.
 WINDOW = 8
-#: Documents give every sixth window and questions all, so any 13 words in common share a window.
-STRIDE = 6
 #: Percent of a question's words that must stand in the document, in place.
 PERCENT = 80
 UNITS = ("mm cm m km mg g kg t ml l s min h kb mb gb inch inches foot feet yard yards mile miles ounce ounces pound pounds "
@@ -21,77 +20,125 @@ UNITS = ("mm cm m km mg g kg t ml l s min h kb mb gb inch inches foot feet yard
 BROADCAST_WINDOWS = 2_000_000
 
 
-def text_words(text: Column) -> Column:
-    """Runs of letters and digits; a point or comma inside a number belongs to it."""
+def text_words(text: Column, join_names: bool = False) -> Column:
+    """Runs of letters and digits; a point or comma inside a number belongs to it.
+
+    With ``join_names``, neighbouring words with a capital are one, joined by underscores.
+    """
     plain = F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{N}.,]|[.,](?![0-9]))+", " "))
+    if join_names:
+        plain = F.regexp_replace(plain, r"(?<![^ ])([\p{Lu}\p{Lt}][^ ]*+) (?=[\p{Lu}\p{Lt}])", "$1_")
     return F.when(plain != "", F.split(plain, " ")).otherwise(F.array().cast("array<string>"))
 
 
 def slot(word: Column) -> Column:
     """The placeholder of a word's type, or null for a plain word."""
     first = F.substring(word, 1, 1)
-    return (F.when(first.between("0", "9"), "<number>").when(word.isin(UNITS), "<unit>")
-            .when(first != F.lower(first), "<name>"))
+    # Most words begin with a small letter from a to z, which a comparison tells without cutting the word.
+    return (F.when((word >= "0") & (word < ":"), "<number>").when(word.isin(UNITS), "<unit>")
+            .when(((word < "a") | (word >= "{")) & (first != F.lower(first)), "<name>"))
 
 
-def windows(texts: DataFrame, stride: int) -> DataFrame:
-    """``texts`` (an id and ``text``) as (id, at, hash) of every ``stride``-th window of its template.
+def read_twice(texts: DataFrame) -> DataFrame:
+    """``texts`` (an id and ``text``) as (id, small, said, words), each text in two readings.
 
-    In the template, typed words are placeholders. Where a window has no other words, as in a text in
-    capitals, its words count in lower case instead, and only numbers and units are placeholders.
-
-    Words and template are columns of their own, as the windows' function would otherwise build them anew for each.
+    ``words`` is the template of ``said``: typed words are placeholders. In the first reading a run of names is
+    one word, so that 'New York' can stand for 'Paris'. The second is in small letters and has no names, so that it
+    finds quotes in other letters.
     """
     key = texts.columns[0]
-    words = texts.select(key, text_words(F.col("text")).alias("said"))
-    template = words.select(key, "said", F.transform("said", lambda w: F.coalesce(slot(w), w)).alias("words"))
+    both = texts.select(key, F.explode(F.array(
+        F.struct(F.lit(False).alias("small"), text_words(F.col("text"), True).alias("said")),
+        F.struct(F.lit(True).alias("small"), text_words(F.lower("text")).alias("said")))).alias("r"))
+    return both.select(key, "r.small", "r.said").withColumn("words", F.transform("said", lambda w: F.coalesce(slot(w), w)))
+
+
+def windows(read: DataFrame, sizes: list[int] | None = None) -> DataFrame:
+    """(id, small, at, hash) of every window of ``sizes`` words; without sizes, of the longest that fits up to ``WINDOW``."""
+    key = read.columns[0]
+    # The words' hashes are a column of their own, as the windows' function would otherwise build them anew for each.
+    names = read.select(key, "small", F.transform("words", lambda w: F.xxhash64(w)).alias("names"))
+    n = F.size("names")
+
+    def of(size: Column) -> Column:
+        starts = F.when((n >= size) & (size > 0), F.sequence(F.lit(0), n - size)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64("small", F.slice("names", i + 1, size)).alias("hash")))
+
+    parts = [of(F.lit(size)) for size in sizes] if sizes is not None else [of(F.least(n, F.lit(WINDOW)))]
+    found = F.concat(*parts) if len(parts) > 1 else parts[0]
+    return names.select(key, "small", F.explode(found).alias("w")).select(key, "small", "w.at", "w.hash")
+
+
+def _same(asked: Column, said: Column) -> Column:
+    return F.coalesce((asked["word"] == said["word"]) | (F.lower(asked["said"]) == F.lower(said["said"])), F.lit(False))
+
+
+def aligned(hits: DataFrame) -> DataFrame:
+    """``hits`` with ``pairs``: for each word of ``asked`` its partner in ``heard``, or null.
+
+    ``heard`` begins ``room`` words before the place of the hit. Words that were added or left out shift the rest,
+    so each word takes the offset at which most of the words around it agree too, the nearest one if several do.
+    """
+    agree = F.transform(F.sequence(F.lit(0), 2 * F.col("room")),
+                        lambda k: F.transform("asked", lambda q, j: _same(q, F.get("heard", j + k)).cast("int")))
+
+    def partner(agree: Column, asked: Column, j: Column) -> Column:
+        def at(own: Column, k: Column) -> Column:
+            first = F.greatest(j - 2, F.lit(0))
+            near = F.aggregate(F.slice(own, first + 1, j + 3 - first), F.lit(0), lambda total, x: total + x)
+            away = F.abs(k - F.col("room"))
+            return F.when((F.get(own, j) == 1) & ((away == 0) | (near > 2)), F.struct(
+                near.alias("near"), (-away).alias("away"), F.get("heard", j + k)["said"].alias("said")))
 
-    def shape(i: Column) -> Column:
-        typed = F.slice("words", i, WINDOW)
-        small = F.transform(F.slice("said", i, WINDOW), lambda w: F.coalesce(slot(F.lower(w)), F.lower(w)))
-        return F.when(F.exists(typed, lambda w: ~w.startswith("<")), typed).otherwise(small)
+        best = F.array_max(F.transform(agree, at))
+        edge = (j == 0) | (j == F.size("asked") - 1)
+        return F.when(best.isNotNull(), F.struct(
+            F.lower(asked["said"]).alias("asked"), F.lower(best["said"]).alias("said"), slot(asked["said"]).isNotNull().alias("typed"),
+            (edge & best["said"].contains("_")).alias("open")))
 
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1, F.lit(stride)))
-    hashed = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.array_join(shape(i), " ")).alias("hash")))
-    return template.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.hash")
+    # The outer function holds ``agree``, which would otherwise be built anew for each word.
+    return hits.withColumn("pairs", F.transform(F.array(agree), lambda a: F.transform("asked", lambda q, j: partner(a, q, j)))[0])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, at, n_words): where a document holds a question of the benchmark.
 
-    Takes (doc_id, text) and (item_id, text). Windows of word templates are joined by hash. For each
-    place they suggest, the whole question is laid against the document: ``PERCENT`` of its words must agree
-    as templates or but for their case, and each number, name or unit must stand for the same one throughout.
-    Questions are also looked for in lower case, which finds quotes in small letters or capitals.
+    Takes (doc_id, text) and (item_id, text). All windows of word templates are joined by hash. At each
+    place they suggest, the whole question is aligned with the document: ``PERCENT`` of its words must agree
+    as templates or but for their case, and a number, name or unit that the question repeats must stand for the
+    same one throughout. ``at`` and ``n_words`` count a run of names as one word where names may differ.
 
-    Questions of fewer than ``WINDOW`` words are not looked for. Null and empty texts match nothing,
+    A question or quote without any plain word must agree literally. Null and empty texts match nothing,
     nor do rows without an id. Repeated rows give one result.
     """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    small = items.withColumn("text", F.lower("text"))
-    asked, _ = bounded(windows(items, 1).union(windows(small, 1)).distinct().withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
+    items = read_twice(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")))
+    sizes = [r["n"] for r in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).where("n > 0").distinct().collect()]
+    asked, _ = bounded(windows(items).distinct().withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     hits = stored(
-        windows(texts, STRIDE).join(asked, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct(), "benchmark-hits")
-    # A question may begin before the document does: its first words then have no partner.
-    early, size = F.greatest(-F.col("at"), F.lit(0)), F.size("item_words")
-    laid = (
-        texts.join(hits, "doc_id").join(items.select("item_id", text_words(F.col("text")).alias("item_words")), "item_id")
-        .select("doc_id", "item_id", "at", size.alias("n_words"), F.zip_with(
-            F.slice("item_words", early + 1, size),
-            F.slice(text_words(F.col("text")), F.greatest("at", F.lit(0)) + 1, size - early),
-            lambda asked, said: F.struct(asked.alias("asked"), said.alias("said"))).alias("pairs"))
-        .withColumn("same", F.filter("pairs", lambda p: (
-            (F.coalesce(slot(p["asked"]), p["asked"]) == F.coalesce(slot(p["said"]), p["said"]))
-            | (F.lower(p["asked"]) == F.lower(p["said"])))))
-        .withColumn("slots", F.array_distinct(F.transform(
-            F.filter("same", lambda p: slot(p["asked"]).isNotNull()),
-            lambda p: F.struct(F.lower(p["asked"]).alias("asked"), F.lower(p["said"]).alias("said")))))
-    )
-    steady = ((F.size(F.array_distinct("slots.asked")) == F.size("slots"))
-              & (F.size(F.array_distinct("slots.said")) == F.size("slots")))
-    return laid.where(steady & (100 * F.size("same") >= PERCENT * F.col("n_words"))).select(
+        windows(read_twice(texts), sorted(sizes) or [WINDOW]).join(asked, ["small", "hash"])
+        .select("doc_id", "item_id", "small", (F.col("at") - F.col("item_at")).alias("at")).distinct(), "benchmark-hits")
+
+    def worded(read: DataFrame, name: str) -> DataFrame:
+        return read.select(read.columns[0], "small", F.arrays_zip(F.col("words").alias("word"), F.col("said").alias("said")).alias(name))
+
+    held = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    size = F.size("asked")
+    room = F.greatest(F.lit(1), F.floor(size * (100 - PERCENT) / 100).cast("int"))
+    # ``explode`` of one array keeps the filters below from building it anew for each use.
+    # Where the question begins before the document does, the missing words are nulls.
+    early = F.greatest(F.col("room") - F.col("at"), F.lit(0))
+    laid = aligned(
+        worded(read_twice(held), "told").join(hits, ["doc_id", "small"]).join(worded(items, "asked"), ["item_id", "small"])
+        .withColumn("room", room)
+        .select("doc_id", "item_id", "at", "asked", "room", F.explode(F.array(F.concat(
+            F.array_repeat(F.lit(None).cast("struct<word:string,said:string>"), early),
+            F.slice("told", F.greatest(F.col("at") - F.col("room"), F.lit(0)) + 1, F.greatest(size + 2 * F.col("room") - early, F.lit(0)))))).alias("heard")))
+    laid = laid.select("doc_id", "item_id", "at", size.alias("n_words"), F.explode(F.array(F.filter("pairs", lambda p: p.isNotNull()))).alias("same"))
+    slots = F.array_distinct(F.transform(F.filter("same", lambda p: p["typed"] & ~p["open"]), lambda p: F.struct(p["asked"], p["said"])))
+    steady = F.size(F.array_distinct(F.transform(slots, lambda p: p["asked"]))) == F.size(slots)
+    worded_alike = F.exists("same", lambda p: ~p["typed"]) | F.forall("same", lambda p: p["asked"] == p["said"])
+    return laid.where(steady & worded_alike & (100 * F.size("same") >= PERCENT * F.col("n_words"))).select(
         "doc_id", "item_id", "at", "n_words").distinct()
 
 

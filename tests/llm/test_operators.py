@@ -206,6 +206,15 @@ def test_benchmark_questions_are_found_with_other_slots(spark):
     assert decontamination.without_benchmark(frame(spark, rows), items).count() == len(rows) - 5
 
 
+def test_short_benchmark_questions_are_found_at_every_place(spark):
+    eight, four = "which river runs past the old stone mill", "why do cats purr"
+    rows = [(i, " ".join([*made_up(i, i), eight, *made_up(20, 50 + i)])) for i in range(12)]
+    rows += [(20 + i, " ".join([*made_up(i, i), four, *made_up(20, 50 + i)])) for i in range(12)]
+    items = spark.createDataFrame([(1, eight), (2, four), (3, "Paris"), (4, "")], "item_id long, text string")
+    got = decontamination.benchmark_matches(frame(spark, [*rows, (50, "why do dogs bark in London")]), items)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, 1) for i in range(12)} | {(20 + i, 2) for i in range(12)}
+
+
 def _held_out(spark, job, column):
     got = job(spark, data_dir("sf0.1")).join(spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet"), "doc_id")
     rows = got.where(f"held_out AND {column} IS NOT NULL").selectExpr("predicted", f"{column} AS label").collect()
