@@ -215,6 +215,17 @@ def test_short_benchmark_questions_are_found_at_every_place(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, 1) for i in range(12)} | {(20 + i, 2) for i in range(12)}
 
 
+def test_benchmark_questions_are_found_with_longer_names_and_added_words(spark):
+    train = "a train leaves Paris at noon and a second one follows it after lunch so when do both of them arrive in Rome"
+    fruit = "my basket holds 3 apples and 5 pears so how many pieces of fruit are there in it"
+    rows = [(1, train.replace("Paris", "New York")), (2, train.replace("second one", "second much slower one")),
+            (3, train.replace("a second one", "one")), (4, fruit.replace("3", "4").replace("5", "4")), (5, train[:50])]
+    rows = [(i, " ".join([*made_up(9, i), text, *made_up(9, 50 + i)])) for i, text in rows]
+    items = spark.createDataFrame([(1, train), (2, fruit)], "item_id long, text string")
+    got = decontamination.benchmark_matches(frame(spark, rows), items)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (2, 1), (3, 1), (4, 2)}
+
+
 def _held_out(spark, job, column):
     got = job(spark, data_dir("sf0.1")).join(spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet"), "doc_id")
     rows = got.where(f"held_out AND {column} IS NOT NULL").selectExpr("predicted", f"{column} AS label").collect()
