@@ -20,11 +20,14 @@ PAGES = "pivot int, low double, high double, ids array<long>, data binary"
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, v): each component as floor(256 x); vectors with a null or non-finite one are left out."""
+    """(vec_id, v): each component as floor(256 x); vectors with a null or non-finite one are left out.
+
+    An id names one vector: of several under one id, the one that sorts last counts.
+    """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         F.col("vec_id").cast("long"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("v"))
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("v")).groupBy("vec_id").agg(F.max("v").alias("v"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -107,13 +110,12 @@ def _best(found: DataFrame, top: int) -> DataFrame:
 def highest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``top`` highest inner products with other vectors.
 
-    Both inputs have (vec_id, v), of one dimension. An index holds all vectors by nearest pivot and
+    Both inputs have (vec_id, v), of one dimension and with each id once. An index holds all vectors by nearest pivot and
     distance from it. A query first searches the cell of its own nearest pivot; its ``top``-th best
     score there bounds how far a better vector can be. By the triangle inequality, such a vector's
     distance from any pivot differs from the query's by no more than that, so only the annuli in that range are read.
 
-    Ties go to the smaller id; a query with fewer partners gets them all. A repeated id is no partner
-    of itself. Pivots are a bounded sample, which affects speed only.
+    Ties go to the smaller id; a query with fewer partners gets them all. Pivots are a bounded sample, which affects speed only.
     """
     spark = vectors.sparkSession
     vectors = stored(vectors, "vectors")

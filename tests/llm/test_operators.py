@@ -138,6 +138,13 @@ def test_highest_products_match_brute_force(spark):
     assert neighbours.highest_products(few, few).count() == 6
 
 
+def test_copies_of_a_vector_leave_room_for_other_partners(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, 0.0])] * 8 + [(1, [8.0, 0.0])] + [(i, [9.0 - i, 0.0]) for i in range(2, 8)]
+    vectors = neighbours.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    got = neighbours.highest_products(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+
+
 def test_verdicts_on_addresses(spark):
     cases = {
         "http://a.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
