@@ -74,3 +74,9 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n)
     starts = np.flatnonzero(room[:n - size + 1] >= size)
     return starts, mix(total[starts])
+
+
+def joined(values: pa.Array, first: np.ndarray, sign: str) -> pa.Array:
+    """``values[first[i]:first[i + 1]]`` joined by ``sign``, for each i. Takes large strings or large binaries."""
+    lists = pa.LargeListArray.from_arrays(pa.array(first, pa.int64()), values)
+    return pc.binary_join(lists, pa.scalar(sign.encode(), pa.large_binary()).cast(values.type))
