@@ -20,15 +20,13 @@ UNITS = ("mm cm m km mg g kg t ml l s min h kb mb gb inch inches foot feet yard
 BROADCAST_WINDOWS = 2_000_000
 
 
-def text_words(text: Column, join_names: bool = False) -> Column:
-    """Runs of letters and digits; a point or comma inside a number belongs to it.
+def plain_text(text: Column, join_names: bool = False) -> Column:
+    """Runs of letters and digits with one space between them; a point or comma inside a number belongs to it.
 
     With ``join_names``, neighbouring words with a capital are one, joined by underscores.
     """
     plain = F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{N}.,]|[.,](?![0-9]))+", " "))
-    if join_names:
-        plain = F.regexp_replace(plain, r"(?<![^ ])([\p{Lu}\p{Lt}][^ ]*+) (?=[\p{Lu}\p{Lt}])", "$1_")
-    return F.when(plain != "", F.split(plain, " ")).otherwise(F.array().cast("array<string>"))
+    return F.regexp_replace(plain, r"(?<![^ ])([\p{Lu}\p{Lt}][^ ]*+) (?=[\p{Lu}\p{Lt}])", "$1_") if join_names else plain
 
 
 def slot(word: Column) -> Column:
@@ -40,33 +38,31 @@ def slot(word: Column) -> Column:
 
 
 def read_twice(texts: DataFrame) -> DataFrame:
-    """``texts`` (an id and ``text``) as (id, small, said, words), each text in two readings.
+    """``texts`` (an id and ``text``) as (id, small, said), each text's words in two readings.
 
-    ``words`` is the template of ``said``: typed words are placeholders. In the first reading a run of names is
-    one word, so that 'New York' can stand for 'Paris'. The second is in small letters and has no names, so that it
-    finds quotes in other letters.
+    In the first reading a run of names is one word, so that 'New York' can stand for 'Paris'. The second is in small
+    letters and has no names, so that it finds quotes in other letters.
     """
     key = texts.columns[0]
-    both = texts.select(key, F.explode(F.array(
-        F.struct(F.lit(False).alias("small"), text_words(F.col("text"), True).alias("said")),
-        F.struct(F.lit(True).alias("small"), text_words(F.lower("text")).alias("said")))).alias("r"))
-    return both.select(key, "r.small", "r.said").withColumn("words", F.transform("said", lambda w: F.coalesce(slot(w), w)))
+    # The cleaned texts are columns of their own, as ``explode`` would build them anew for each use.
+    plain = texts.select(key, plain_text(F.col("text"), True).alias("named"), plain_text(F.lower("text")).alias("small"))
 
+    def words(plain: str) -> Column:
+        return F.when(F.col(plain) != "", F.split(plain, " ")).otherwise(F.array().cast("array<string>")).alias("said")
 
-def windows(read: DataFrame, sizes: list[int] | None = None) -> DataFrame:
-    """(id, small, at, hash) of every window of ``sizes`` words; without sizes, of the longest that fits up to ``WINDOW``."""
-    key = read.columns[0]
-    # The words' hashes are a column of their own, as the windows' function would otherwise build them anew for each.
-    names = read.select(key, "small", F.transform("words", lambda w: F.xxhash64(w)).alias("names"))
-    n = F.size("names")
+    both = plain.select(key, F.explode(F.array(F.struct(F.lit(False).alias("small"), words("named")),
+                                               F.struct(F.lit(True).alias("small"), words("small")))).alias("r"))
+    return both.select(key, "r.small", "r.said")
 
-    def of(size: Column) -> Column:
-        starts = F.when((n >= size) & (size > 0), F.sequence(F.lit(0), n - size)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64("small", F.slice("names", i + 1, size)).alias("hash")))
 
-    parts = [of(F.lit(size)) for size in sizes] if sizes is not None else [of(F.least(n, F.lit(WINDOW)))]
-    found = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return names.select(key, "small", F.explode(found).alias("w")).select(key, "small", "w.at", "w.hash")
+def windows(read: DataFrame, sizes: list[int]) -> DataFrame:
+    """(id, small, at, hash) of every window of each of ``sizes`` words, and of the shorter ones at a text's end."""
+    key = read.columns[0]
+    names = read.select(key, "small", F.transform("said", lambda w: F.xxhash64(F.coalesce(slot(w), w))).alias("names"))
+    # One row for each place: reading a few neighbours from the array there is far cheaper than cutting it into arrays.
+    places = names.select(key, "small", "names", F.explode(F.sequence(F.lit(0), F.size("names"))).alias("at")).where(F.col("at") < F.size("names"))
+    hashes = [F.xxhash64("small", *(F.get("names", F.col("at") + i) for i in range(size))) for size in sizes]
+    return places.select(key, "small", "at", F.explode(F.array(*hashes)).alias("hash") if len(hashes) > 1 else hashes[0].alias("hash"))
 
 
 def _same(asked: Column, said: Column) -> Column:
@@ -112,15 +108,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nor do rows without an id. Repeated rows give one result.
     """
     items = read_twice(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")))
-    sizes = [r["n"] for r in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).where("n > 0").distinct().collect()]
-    asked, _ = bounded(windows(items).distinct().withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
+    sizes = [r["n"] for r in items.select(F.least(F.size("said"), F.lit(WINDOW)).alias("n")).where("n > 0").distinct().collect()]
+    # A short question is one window; a longer one has windows of full length only.
+    whole = items.select("item_id", "small", F.greatest(F.size("said") - WINDOW, F.lit(0)).alias("last"))
+    asked = windows(items, [WINDOW]).join(whole, ["item_id", "small"]).where("at <= last").drop("last").distinct()
+    asked, _ = bounded(asked.withColumnRenamed("at", "item_at"), BROADCAST_WINDOWS)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     hits = stored(
         windows(read_twice(texts), sorted(sizes) or [WINDOW]).join(asked, ["small", "hash"])
         .select("doc_id", "item_id", "small", (F.col("at") - F.col("item_at")).alias("at")).distinct(), "benchmark-hits")
 
     def worded(read: DataFrame, name: str) -> DataFrame:
-        return read.select(read.columns[0], "small", F.arrays_zip(F.col("words").alias("word"), F.col("said").alias("said")).alias(name))
+        return read.select(read.columns[0], "small", F.transform(
+            "said", lambda w: F.struct(F.coalesce(slot(w), w).alias("word"), w.alias("said"))).alias(name))
 
     held = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     size = F.size("asked")
