@@ -29,6 +29,8 @@ from changeflow.llm.words import Words, joined, owners, text_slices
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: White space beyond ASCII, by the bytes that it ends with.
 WIDE_SPACES = {int.from_bytes(c.encode(), "big") for c in "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))}
+#: Chunks that are encoded at once.
+ENCODED = 10_000
 #: An id pair as one number: the first tokenizer's id above the second's.
 PAIR = 1 << 32
 
@@ -114,7 +116,9 @@ class Aligner:
 
     def __call__(self, chunks: pa.Array) -> Aligned:
         texts = chunks.to_pylist()
-        a, a_first, a_good = self._spelled([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)], self.bytes_a, chunks)
+        # Encodings are far larger than their ids, so only some are held at a time.
+        parts = (self.a.encode_batch_fast(texts[i:i + ENCODED], add_special_tokens=False) for i in range(0, len(texts), ENCODED))
+        a, a_first, a_good = self._spelled([e.ids for part in parts for e in part], self.bytes_a, chunks)
         # SentencePiece adds the chunk's first space itself, but not to an empty text.
         pieces = self.b.encode([t[1:] for t in texts], num_threads=1)
         b, b_first, b_good = self._spelled([p or [self.space] for p in pieces], self.bytes_b, chunks)
