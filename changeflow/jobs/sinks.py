@@ -19,9 +19,18 @@ def write_products(spark: SparkSession, base_dir: str, path: str, mode: str = "e
     write_keyed(products.product_full_context(spark, base_dir, **times), "productSku", path, mode=mode)
 
 
+def notification_record(notes: DataFrame) -> DataFrame:
+    """Notifications in the nested record that their consumers read, after a ``key`` column with the userId."""
+    user = F.struct("userId", "notificationId", "email", "phoneNumber", "deviceID", "preferredLanguage", "contactPreference")
+    flight = F.struct("flightNumber", "departureDate", "flightClass", "flightStatus", "newDepartureTime",
+                      "newArrivalTime", "delayMinutes", "departureAirport", F.col("arrivalAirport").alias("arrivalAirportName"))
+    return notes.select(F.col("userId").alias("key"), F.struct(
+        "notificationId", user.alias("userDetails"), flight.alias("flightDetails"), "seatNumber", "reservationCode", "remarks").alias("value"))
+
+
 def write_notifications(spark: SparkSession, base_dir: str, path: str, mode: str = "errorifexists") -> None:
-    """All traveller notifications, keyed by userId."""
-    write_keyed(travel.flight_notifications(spark, base_dir), "userId", path, mode=mode)
+    """All traveller notifications as nested records, keyed by userId."""
+    notification_record(travel.flight_notifications(spark, base_dir)).write.mode(mode).parquet(path)
 
 
 def write_gate_changes(spark: SparkSession, base_dir: str, path: str, mode: str = "errorifexists") -> None:

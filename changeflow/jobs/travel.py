@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.plans import stored_feeds, travellers
 from changeflow.plans import travel as plan
-from changeflow.plans import travellers
 from changeflow.plans.travel import TravelLogs
+from changeflow.session import new_work_dir
 
 
 def current_airports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,6 +60,14 @@ def booking_flight_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.booking_flight_asof(TravelLogs.read(spark, base_dir))
 
 
+def travel_feeds_by_flight(spark: SparkSession, base_dir: str, parts: int = stored_feeds.PARTS) -> DataFrame:
+    """Flights, bookings and status updates stored by flight key; returns where each record lies."""
+    path = new_work_dir(spark, "feeds_by_flight")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    stored_feeds.store_by_flight(TravelLogs.read(spark, base_dir), name, path, parts)
+    return stored_feeds.stored_places(spark, name, parts)
+
+
 def unmatched_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booking records the as-of join drops, with the reason."""
     return plan.unmatched_bookings(TravelLogs.read(spark, base_dir))

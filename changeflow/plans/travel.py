@@ -76,7 +76,8 @@ class TravelLogs:
         )
 
 
-def _seq(rank: int) -> Column:
+def record_time(rank: int) -> Column:
+    """The place of a record on its flight's time line: records of equal time come by feed, then by offset."""
     return F.struct(
         F.col("eff_ts"), F.lit(rank).alias("rank"), F.col("partition"), F.col("offset")
     )
@@ -95,7 +96,7 @@ def current_airports(logs: TravelLogs) -> DataFrame:
     return logs.memo("current_airports", build)
 
 
-def _airport_lookup(logs: TravelLogs) -> DataFrame:
+def airport_lookup(logs: TravelLogs) -> DataFrame:
     """The airport table, marked for broadcast once its size has been checked."""
     return logs.memo(
         "airport_lookup", lambda: bounded(current_airports(logs), AIRPORT_BROADCAST_LIMIT)[0]
@@ -150,7 +151,7 @@ def passenger_records(logs: TravelLogs) -> DataFrame:
 
 def flights_with_airports(logs: TravelLogs) -> DataFrame:
     """Passenger flight records enriched with their departure and arrival airport records."""
-    return enrich_with_airports(passenger_flights(logs), _airport_lookup(logs))
+    return enrich_with_airports(passenger_flights(logs), airport_lookup(logs))
 
 
 def latest_flights(logs: TravelLogs) -> DataFrame:
@@ -163,7 +164,7 @@ def latest_flights(logs: TravelLogs) -> DataFrame:
 
 def current_flights(logs: TravelLogs) -> DataFrame:
     """The latest passenger version of every flight with its airport records."""
-    return enrich_with_airports(latest_flights(logs), _airport_lookup(logs))
+    return enrich_with_airports(latest_flights(logs), airport_lookup(logs))
 
 
 def flight_times_normalized(logs: TravelLogs) -> DataFrame:
@@ -262,7 +263,7 @@ def current_flight_status(logs: TravelLogs) -> DataFrame:
 def _timeline(logs: TravelLogs) -> DataFrame:
     """Flights, bookings and status updates of each flight key on one ordered time line."""
     flights = passenger_records(logs).select(
-        "flight_key", _seq(RANK_FLIGHT).alias("seq"),
+        "flight_key", record_time(RANK_FLIGHT).alias("seq"),
         F.struct(
             F.col("partition").alias("flight_partition"),
             F.col("offset").alias("flight_offset"),
@@ -270,11 +271,11 @@ def _timeline(logs: TravelLogs) -> DataFrame:
         ).alias("flight"),
     )
     bookings = _booking_records(logs).select(
-        "flight_key", _seq(RANK_BOOKING).alias("seq"),
+        "flight_key", record_time(RANK_BOOKING).alias("seq"),
         F.struct("partition", "offset", *BOOKING_FIELDS, "ts", "eff_ts").alias("booking"),
     )
     statuses = status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).select(
-        "flight_key", _seq(RANK_STATUS).alias("seq"),
+        "flight_key", record_time(RANK_STATUS).alias("seq"),
         F.struct("eventId", *STATUS_FIELDS, "ts").alias("update"),
     )
     flight_t = flights.schema["flight"].dataType.simpleString()
@@ -340,7 +341,7 @@ def _flatten_matches(logs: TravelLogs) -> DataFrame:
 
 def booking_flight_asof(logs: TravelLogs) -> DataFrame:
     """Each booking record joined to the passenger flight version current when it arrived."""
-    return enrich_with_airports(_asof_rows(logs), _airport_lookup(logs)).select(*ASOF_COLUMNS)
+    return enrich_with_airports(_asof_rows(logs), airport_lookup(logs)).select(*ASOF_COLUMNS)
 
 
 def unmatched_bookings(logs: TravelLogs) -> DataFrame:
@@ -356,7 +357,7 @@ def unmatched_bookings(logs: TravelLogs) -> DataFrame:
 
 def localized_airports(logs: TravelLogs) -> DataFrame:
     """Each matched booking's two airports cut down to English plus the preferred language."""
-    return enrich_with_airports(_asof_rows(logs), _airport_lookup(logs)).select(
+    return enrich_with_airports(_asof_rows(logs), airport_lookup(logs)).select(
         "partition", "offset", "preferredLanguage",
         localized_airport(F.col("departureAirportInfo"), F.col("preferredLanguage"))
         .alias("departureAirport"),
@@ -456,7 +457,7 @@ def booking_notifications(logs: TravelLogs) -> DataFrame:
         F.col("status").isin(*LIVE_BOOKING_STATUS)
         & (F.col("ts") < expires_at(F.col("departureDate")))
     )
-    return enrich_with_airports(rows, _airport_lookup(logs)).select(
+    return enrich_with_airports(rows, airport_lookup(logs)).select(
         *notification_columns("booking", F.col("partition"), F.col("offset"), F.col("ts"),
                        F.col("update"))
     )
@@ -516,7 +517,7 @@ def _pairs_from_line(logs: TravelLogs) -> DataFrame:
         expiry.alias("expires_at"),
     ).alias("v")
     updates = status_records(logs.status_updates, ("eventId", *STATUS_FIELDS)).select(
-        F.col("flight_key").alias("t_flight_key"), _seq(RANK_STATUS).alias("t_seq"),
+        F.col("flight_key").alias("t_flight_key"), record_time(RANK_STATUS).alias("t_seq"),
         F.struct("eventId", *STATUS_FIELDS, "ts").alias("t_update"),
     ).alias("t")
     cond = (
@@ -549,7 +550,7 @@ def _pairs_from_line(logs: TravelLogs) -> DataFrame:
         "departureAirport", "arrivalAirport",
         F.explode(F.concat(F.coalesce(own, empty), F.coalesce(fan_out, empty))).alias("p"),
     )
-    return enrich_with_airports(pairs, _airport_lookup(logs)).select(*notification_columns(
+    return enrich_with_airports(pairs, airport_lookup(logs)).select(*notification_columns(
         F.col("p.kind"), F.col("p.partition"), F.col("p.offset"), F.col("p.ts"),
         F.col("p.status"),
     ), F.col("status").alias("booking_status"),
@@ -615,7 +616,7 @@ def departure_pairs(logs: TravelLogs, updates: DataFrame) -> DataFrame:
     ups = updates.where(
         F.col("ts") < expires_at(F.split(F.col("flight_key"), "_").getItem(0))
     ).select(
-        "flight_key", _seq(RANK_STATUS).alias("seq"), F.col("partition").alias("t_partition"),
+        "flight_key", record_time(RANK_STATUS).alias("seq"), F.col("partition").alias("t_partition"),
         F.col("offset").alias("t_offset"), F.struct(*rest).alias("t_update"),
     )
     return _fan_out(_versions(logs), ups, booked_before_expiry=False)

@@ -1,11 +1,18 @@
 """Baggage journeys, point-in-time prices, histories and written tables, on made-up records."""
 
+import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from changeflow.jobs import products, sinks, travel
 from changeflow.plans import products as product_plan
+from changeflow.plans import stored_feeds
 from changeflow.plans import travel as travel_plan
-from changeflow.schemas import PRODUCT_FEEDS, TRAVEL_FEEDS
+from changeflow.plans.travel import TravelLogs, booking_flight_asof, passenger_flights
+from changeflow.schemas import FEED_VALUES, PRODUCT_FEEDS, TRAVEL_FEEDS
+from changeflow.session import new_work_dir
+from changeflow.sources.json_records import read_json_records
 from tests.conftest import data_dir
 from tests.logs import empty, log, ts
 
@@ -61,5 +68,46 @@ def test_written_tables_read_back(spark):
     written = spark.read.parquet(f"{out}/products")
     assert written.where("key <=> value.productSku").count() == products.product_full_context(spark, base).count()
     assert {r[0].month for r in written.select("value.computedAt").distinct().collect()} == {5}
-    assert spark.read.parquet(f"{out}/notifications").where("key <=> value.userId").count() == travel.flight_notifications(spark, base).count()
+    sent = spark.read.parquet(f"{out}/notifications")
+    assert sent.where("key <=> value.userDetails.userId AND value.notificationId = value.userDetails.notificationId").count() == sent.count()
+    sent = sent.select("value.userDetails.*", "value.flightDetails.*", "value.seatNumber", "value.remarks")
+    flat = ("userId", "email", "flightNumber", "flightStatus", "delayMinutes", "departureAirport", "seatNumber", "remarks")
+    want = travel.flight_notifications(spark, base)
+    assert sorted(map(repr, sent.select(*flat, "arrivalAirportName").collect())) == sorted(
+        map(repr, want.select(*flat, want["arrivalAirport"].alias("arrivalAirportName")).collect()))
     assert spark.read.parquet(f"{out}/rejects/travel").count() == travel.travel_feed_quarantine(spark, base).count() > 0
+
+
+def test_nested_json_records_keep_their_values(spark, tmp_path):
+    """Made-up airports in two pretty-printed array files, one in a folder below."""
+    records = [{"airportCode": c, "nameEnglish": n, "cityEnglish": None, "countryEnglish": "x", "translations": t} for c, n, t in (
+        ("AAA", 'Quote " and \\ slash', [{"languageCode": "ru", "name": "Шереметьево", "city": "Москва", "country": None}]),
+        ("BBB", "Zürich\nFlughafen", []), ("CCC", "東京 \U0001F6EB", None))]
+    (tmp_path / "more").mkdir()
+    (tmp_path / "a.json").write_text(json.dumps(records[:2], indent=2, ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "more" / "b.json").write_text(json.dumps([{**records[2], "unknown": 1}], indent=2), encoding="utf-8")
+    got = read_json_records(spark, str(tmp_path), FEED_VALUES["airports"]).orderBy("airportCode").collect()
+    assert [r.asDict(recursive=True) for r in got] == records
+
+
+def test_stored_feeds_join_without_a_shuffle(spark):
+    logs = TravelLogs.read(spark, data_dir("sf0.001"))
+    path = new_work_dir(spark, "by_flight")
+    stored_feeds.store_by_flight(logs, "test_by_flight", path, 5)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = stored_feeds.stored_booking_flight_asof(spark, "test_by_flight", logs)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [flight_key" in plan and "hashpartitioning(flight_key" not in plan
+        want = booking_flight_asof(logs)
+        assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    places = stored_feeds.stored_places(spark, "test_by_flight", 5)
+    assert places.groupBy("flight_key").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
+    assert places.where("feed = 'flights'").count() == passenger_flights(logs).count()
+    # The part is where the record lies: Spark ends a bucket's file name with its number.
+    lies = spark.table("test_by_flight_bookings").select(
+        F.regexp_extract(F.input_file_name(), r"_(\d+)\.c", 1).cast("int").alias("file"), F.pmod(F.hash("flight_key"), F.lit(5)).alias("part"))
+    assert lies.where("NOT file <=> part").count() == 0
