@@ -56,3 +56,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     )
     query.awaitTermination()
     return query
+
+
+# Map states and timers need this state store.
+KEYED_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def run_keyed(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """:func:`run_available` for a stream that keeps keyed state, whatever store the session prefers."""
+    before = spark.conf.get(KEYED_STORE[0])
+    spark.conf.set(*KEYED_STORE)
+    try:
+        return run_available(writer, checkpoint)
+    finally:
+        spark.conf.set(KEYED_STORE[0], before)
