@@ -29,6 +29,8 @@ from changeflow.llm.words import Words, joined, owners, text_slices
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: White space beyond ASCII, by the bytes that it ends with.
 WIDE_SPACES = {int.from_bytes(c.encode(), "big") for c in "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))}
+#: Bytes of text that are aligned together. All links of a part are in memory at once, some hundred times its text.
+PART_BYTES = 2 << 20
 #: Chunks that are encoded at once.
 ENCODED = 10_000
 #: An id pair as one number: the first tokenizer's id above the second's.
@@ -177,7 +179,7 @@ def align_texts(docs: DataFrame, models: Models) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(sent.value)
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             chunks = cut_chunks(part.column("text"))
             added, _ = _text_columns(chunks, aligner(chunks.distinct))
             added["groups"] = added["groups"].cast(pa.string())
@@ -242,7 +244,7 @@ def link_blocks(docs: DataFrame, models: Models) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(sent.value)
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             chunks = cut_chunks(part.column("text"))
             found = aligner(chunks.distinct)
             added, good = _text_columns(chunks, found)
