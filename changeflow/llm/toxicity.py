@@ -3,97 +3,129 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.blocks import squeeze, unsqueeze
 from changeflow.llm.labels import fit_logistic, fold, learning_rows, sigmoid
 from changeflow.llm.words import hash_strings, mix, owners, split_words, text_slices
 
-#: Words are counted by 18 bits of their hash and the word before by 3, so that the counts of any
-#: corpus fit in tables of 2 million cells and can be sent to every task.
-WORD_BITS, CONTEXT_BITS = 18, 3
-CELLS = 1 << (WORD_BITS + CONTEXT_BITS)
-PARTS = 32
-#: Labelled documents that the two class models and the threshold are learnt from, at most.
-LABELLED = 200_000
+#: Labelled documents that the class models and the scale are learnt from, at most, and the longest one in
+#: characters that the class models take. Both bound what is sent to every task.
+LABELLED, LONGEST = 20_000, 10_000
 DISCOUNT = 0.75
-#: A word at least e**2.5 times likelier in toxic text is evidence by itself, even in a long text.
+#: A word at least e**2.5 times likelier in toxic text, whatever stands before it, is evidence by itself, even
+#: in a long text. Pairs don't count for this: a rare word before makes any word after it look unusual.
 MARKED = 2.5
 THRESHOLD = 0.5
+#: Stands before a text's first word.
+START = np.int64(0)
+#: Bits of the word before in a corpus-wide pair; the word's number takes the others.
+CONTEXT_BITS = 40
 
 
-def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of each text, the cell of (word, word before), and each text's first word."""
+def named_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 64-bit names of the distinct words, each word's place among them, and each text's first word."""
     words = split_words(pc.utf8_lower(pc.fill_null(texts, "")))
     trimmed = pc.utf8_trim(words.distinct, ".,;:!?\"'()[]%&$#*|-")
-    names = mix(hash_strings(trimmed))[words.codes]
-    before = np.roll(names, 1) >> np.uint64(64 - CONTEXT_BITS)
-    before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    word = names & np.uint64((1 << WORD_BITS) - 1)
-    return (word << np.uint64(CONTEXT_BITS) | before).astype(np.int64), words.first
+    return mix(hash_strings(trimmed)).view(np.int64), words.codes, words.first
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Counts by cell over all documents (row 0), ordinary (1) and toxic ones (2).
+def before_each(words: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
+    """The word before each word; ``start`` where a text begins."""
+    before = np.roll(words, 1)
+    before[first[:-1][np.diff(first) > 0]] = start
+    return before
 
-    Takes (text, label), with a null label outside the learning rows. Each task sends one table
-    of counts, in parts that are summed apart.
-    """
+
+def count_pairs(docs: DataFrame) -> pd.DataFrame:
+    """(before, word, ordinary, toxic): how often each pair of words occurs in texts of either label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3, CELLS), np.uint32)
         for part in text_slices(batches):
-            at, first = cells(part.column("text"))
-            label = np.asarray(pc.fill_null(part.column("label"), -1))[owners(first)]
-            total[0] += np.bincount(at, minlength=CELLS).astype(np.uint32)
-            for k in (0, 1):
-                total[k + 1] += np.bincount(at[label == k], minlength=CELLS).astype(np.uint32)
-        size = CELLS // PARTS
-        for k in range(3):
-            for i in range(PARTS):
-                own = total[k, i * size:(i + 1) * size]
-                if own.any():
-                    yield pa.RecordBatch.from_pydict({"part": [k * PARTS + i], "counts": [squeeze(own)]},
-                                                     pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = unsqueeze(row["counts"], CELLS // PARTS, np.uint32).astype(np.uint64)
-                sums[row["part"]] = sums.get(row["part"], 0) + own
-        for part, own in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": [part], "counts": [squeeze(own)]},
-                                             pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
-
-    ddl = "part int, counts binary"
-    out = np.zeros((3 * PARTS, CELLS // PARTS))
-    for row in docs.select("text", "label").mapInArrow(count, ddl).repartition("part").mapInArrow(add, ddl).collect():
-        out[row["part"]] = unsqueeze(row["counts"], CELLS // PARTS, np.uint64)
-    return out.reshape(3, CELLS)
-
-
-def log_ratio(counts: np.ndarray) -> np.ndarray:
-    """log p(word | before, toxic) - log p(word | before, ordinary) for each cell.
-
-    Each class has an interpolated Kneser-Ney bigram model. Both back off to the same distribution,
-    the number of contexts each word follows in the whole corpus, so words that are rare in both
-    classes weigh little.
+            names, codes, first = named_words(part.column("text"))
+            words, toxic = names[codes], np.asarray(part.column("label"))[owners(first)]
+            pairs = pa.table({"before": before_each(words, first, START), "word": words, "ordinary": 1 - toxic, "toxic": toxic})
+            sums = pairs.group_by(["before", "word"]).aggregate([("ordinary", "sum"), ("toxic", "sum")])
+            yield from sums.select(["before", "word", "ordinary_sum", "toxic_sum"]).rename_columns(pairs.column_names).to_batches()
+
+    pairs = docs.select("text", F.col("label").cast("long")).mapInArrow(count, "before long, word long, ordinary long, toxic long")
+    return pairs.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
+
+
+def places(known: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Where each name stands in the sorted ``known``; one past the end for others."""
+    at = np.searchsorted(known, names)
+    return np.where(known[np.minimum(at, len(known) - 1)] == names, at, len(known))
+
+
+def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """After how many different words each known word occurs in all documents; the last count is of all other words as one."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            names, codes, first = named_words(part.column("text"))
+            word = places(shared.value, names)[codes] << CONTEXT_BITS
+            before = before_each(names[codes], first, START).view(np.uint64) >> np.uint64(64 - CONTEXT_BITS)
+            yield pa.RecordBatch.from_pydict({"pair": np.unique(word | before.view(np.int64))})
+
+    found = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(
+        F.shiftright("pair", CONTEXT_BITS).alias("word")).count().toPandas()
+    contexts = np.ones(len(known) + 1)
+    contexts[found["word"].values] = found["count"].values
+    return contexts
+
+
+class Ratios(NamedTuple):
+    """log p(word | before, toxic) - log p(word | before, ordinary), in a form that holds seen pairs only.
+
+    ``pairs`` are the sorted numbers of seen pairs, with their ratio in ``seen``. The ratio of any other pair
+    is ``after[before] + alone[word]``. The last entries of these two are for words outside ``known``.
+    """
+
+    known: np.ndarray
+    alone: np.ndarray
+    after: np.ndarray
+    pairs: np.ndarray
+    seen: np.ndarray
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's ratio after the word before it and by itself, and each text's first word."""
+        names, codes, first = named_words(texts)
+        word = places(self.known, names)[codes]
+        before = before_each(word, first, np.searchsorted(self.known, START))
+        pair = before * len(self.alone) + word
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        alone = self.alone[word]
+        return np.where(self.pairs[at] == pair, self.seen[at], self.after[before] + alone), alone, first
+
+
+def log_ratios(counts: pd.DataFrame, known: np.ndarray, contexts: np.ndarray) -> Ratios:
+    """Compare an interpolated Kneser-Ney bigram model of each class.
+
+    A pair backs off to the number of different words that the word follows in its class, and that to
+    the same number in the whole corpus, which both classes share. So words that are rare in both weigh little.
     """
-    shape = (1 << WORD_BITS, 1 << CONTEXT_BITS)
-    follows = (counts[0].reshape(shape) > 0).sum(axis=1) + 1.0
-    shared = (follows / follows.sum())[:, None]
-    logs = []
-    for own in counts[1:]:
-        own = own.reshape(shape)
-        total, kinds = np.maximum(own.sum(axis=0), 1), np.maximum((own > 0).sum(axis=0), 1)
-        logs.append(np.log(np.maximum(own - DISCOUNT, 0) / total + DISCOUNT * kinds / total * shared))
-    return (logs[1] - logs[0]).ravel().astype(np.float32)
+    before, word = places(known, counts["before"].values), places(known, counts["word"].values)
+    size, shared = len(known) + 1, contexts / contexts.sum()
+    alone, after, seen = np.zeros(size), np.zeros(size), np.zeros(len(counts))
+    for sign, own in ((-1, counts["ordinary"].values), (1, counts["toxic"].values)):
+        follows = np.bincount(word[own > 0], minlength=size)
+        kinds, total = np.bincount(before[own > 0], minlength=size), np.bincount(before, weights=own, minlength=size)
+        single = (np.maximum(follows - DISCOUNT, 0) + DISCOUNT * (follows > 0).sum() * shared) / follows.sum()
+        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+        alone += sign * np.log(single)
+        after += sign * np.log(rest)
+        seen += sign * np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[before] + rest[before] * single[word])
+    pairs = before * size + word
+    order = np.argsort(pairs)
+    return Ratios(known, alone.astype(np.float32), after.astype(np.float32), pairs[order], seen[order].astype(np.float32))
 
 
 def _features(ratio: np.ndarray, marked: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -116,22 +148,24 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = F.broadcast(learning_rows(labels, "toxic", most).select("doc_id", F.col("label").cast("int"), "fold"))
-    counts = count_words(docs.join(known.where("fold > 1"), "doc_id", "left"))
-    ratio = spark.sparkContext.broadcast(log_ratio(counts))
+    labelled = docs.join(F.broadcast(learning_rows(labels, "toxic", most).select("doc_id", F.col("label").cast("int"), "fold")), "doc_id")
+    counts = count_pairs(labelled.where((F.col("fold") > 1) & (F.length("text") <= LONGEST)))
+    if not counts["ordinary"].any() or not counts["toxic"].any():
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    known = np.unique(np.append(counts["word"].values, START))
+    model = spark.sparkContext.broadcast(log_ratios(counts, known, count_contexts(docs, known)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            at, first = cells(part.column("text"))
-            own = ratio.value[at].astype(np.float64)
-            total, high = (np.concatenate([[0.0], np.cumsum(x)]) for x in (own, np.maximum(own - MARKED, 0)))
+            own, alone, first = model.value.of(part.column("text"))
+            total, high = (np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)]) for x in (own, np.maximum(alone - MARKED, 0)))
             yield pa.RecordBatch.from_pydict({
                 **{c: part.column(c) for c in part.schema.names if c != "text"},
                 "ratio": np.diff(total[first]), "marked": np.diff(high[first]), "n": np.diff(first)})
 
-    rows = docs.join(known.where("fold = 1"), "doc_id").select("label", "text").mapInArrow(
+    rows = labelled.where("fold = 1").select("label", "text").mapInArrow(
         score, "label int, ratio double, marked double, n long").toPandas()
-    if rows["label"].nunique() < 2 or not counts[1].any() or not counts[2].any():
+    if rows["label"].nunique() < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     weights = fit_logistic(_features(*(rows[c].values for c in ("ratio", "marked", "n"))), rows["label"].values)
 
