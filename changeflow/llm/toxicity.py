@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +42,8 @@ def before_each(words: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
     return before
 
 
-def count_pairs(docs: DataFrame) -> pd.DataFrame:
-    """(before, word, ordinary, toxic): how often each pair of words occurs in texts of either label."""
+def count_pairs(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Columns (before, word, ordinary, toxic): how often each pair of words occurs in texts of either label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -55,7 +54,8 @@ def count_pairs(docs: DataFrame) -> pd.DataFrame:
             yield from sums.select(["before", "word", "ordinary_sum", "toxic_sum"]).rename_columns(pairs.column_names).to_batches()
 
     pairs = docs.select("text", F.col("label").cast("long")).mapInArrow(count, "before long, word long, ordinary long, toxic long")
-    return pairs.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
+    sums = pairs.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    return {name: sums[name].to_numpy() for name in sums.column_names}
 
 
 def places(known: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -76,9 +76,9 @@ def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"pair": np.unique(word | before.view(np.int64))})
 
     found = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(
-        F.shiftright("pair", CONTEXT_BITS).alias("word")).count().toPandas()
+        F.shiftright("pair", CONTEXT_BITS).alias("word")).count().toArrow()
     contexts = np.ones(len(known) + 1)
-    contexts[found["word"].values] = found["count"].values
+    contexts[found["word"].to_numpy()] = found["count"].to_numpy()
     return contexts
 
 
@@ -106,16 +106,16 @@ class Ratios(NamedTuple):
         return np.where(self.pairs[at] == pair, self.seen[at], self.after[before] + alone), alone, first
 
 
-def log_ratios(counts: pd.DataFrame, known: np.ndarray, contexts: np.ndarray) -> Ratios:
+def log_ratios(counts: dict[str, np.ndarray], known: np.ndarray, contexts: np.ndarray) -> Ratios:
     """Compare an interpolated Kneser-Ney bigram model of each class.
 
     A pair backs off to the number of different words that the word follows in its class, and that to
     the same number in the whole corpus, which both classes share. So words that are rare in both weigh little.
     """
-    before, word = places(known, counts["before"].values), places(known, counts["word"].values)
+    before, word = places(known, counts["before"]), places(known, counts["word"])
     size, shared = len(known) + 1, contexts / contexts.sum()
-    alone, after, seen = np.zeros(size), np.zeros(size), np.zeros(len(counts))
-    for sign, own in ((-1, counts["ordinary"].values), (1, counts["toxic"].values)):
+    alone, after, seen = np.zeros(size), np.zeros(size), np.zeros(len(word))
+    for sign, own in ((-1, counts["ordinary"]), (1, counts["toxic"])):
         follows = np.bincount(word[own > 0], minlength=size)
         kinds, total = np.bincount(before[own > 0], minlength=size), np.bincount(before, weights=own, minlength=size)
         single = (np.maximum(follows - DISCOUNT, 0) + DISCOUNT * (follows > 0).sum() * shared) / follows.sum()
@@ -152,7 +152,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     counts = count_pairs(labelled.where((F.col("fold") > 1) & (F.length("text") <= LONGEST)))
     if not counts["ordinary"].any() or not counts["toxic"].any():
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    known = np.unique(np.append(counts["word"].values, START))
+    known = np.unique(np.append(counts["word"], START))
     model = spark.sparkContext.broadcast(log_ratios(counts, known, count_contexts(docs, known)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def test_ratios_equal_plain_counters(spark):
     labelled = spark.createDataFrame(LABELLED, "text string, label int")
     docs = spark.createDataFrame([(t,) for t in [*(t for t, _ in LABELLED), *OTHER]], "text string")
     counts = toxicity.count_pairs(labelled)
-    known = np.unique(np.append(counts["word"].values, toxicity.START))
+    known = np.unique(np.append(counts["word"], toxicity.START))
     texts = [*(t for t, _ in LABELLED), *OTHER, "unseen words fool you"]
     got, _, first = toxicity.log_ratios(counts, known, toxicity.count_contexts(docs, known)).of(pa.array(texts, pa.string()))
     assert list(np.diff(first)) == [len(_words(t)) for t in texts]
