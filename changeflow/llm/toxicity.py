@@ -24,7 +24,8 @@ MARKED = 2.5
 THRESHOLD = 0.5
 #: Stands before a text's first word.
 START = np.int64(0)
-#: Bits of the word before in a corpus-wide pair; the word's number takes the others.
+#: Bits of the word before in a corpus-wide pair; the word's number takes the others. A known word before goes by its
+#: number too, which is short and compresses well, and any other by its name with the highest bit set.
 CONTEXT_BITS = 40
 
 
@@ -71,9 +72,10 @@ def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             names, codes, first = named_words(part.column("text"))
-            word = places(shared.value, names)[codes] << CONTEXT_BITS
-            before = before_each(names[codes], first, START).view(np.uint64) >> np.uint64(64 - CONTEXT_BITS)
-            yield pa.RecordBatch.from_pydict({"pair": np.unique(word | before.view(np.int64))})
+            word = places(shared.value, names)
+            other = (names.view(np.uint64) >> np.uint64(65 - CONTEXT_BITS)).view(np.int64) | 1 << CONTEXT_BITS - 1
+            before = before_each(np.where(word < len(shared.value), word, other)[codes], first, np.searchsorted(shared.value, START))
+            yield pa.RecordBatch.from_pydict({"pair": np.unique(word[codes] << CONTEXT_BITS | before)})
 
     found = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(
         F.shiftright("pair", CONTEXT_BITS).alias("word")).count().toArrow()
