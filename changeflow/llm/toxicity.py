@@ -24,9 +24,11 @@ MARKED = 2.5
 THRESHOLD = 0.5
 #: Stands before a text's first word.
 START = np.int64(0)
-#: Bits of the word before in a corpus-wide pair; the word's number takes the others. A known word before goes by its
-#: number too, which is short and compresses well, and any other by its name with the highest bit set.
-CONTEXT_BITS = 40
+#: The words before a word are counted in a part for each so many times that the labelled texts hold the word, and
+#: those before all words outside the labelled texts in a fixed number of parts.
+PART_WORDS, OTHER_PARTS = 100, 4096
+#: In these counts a known word before goes by its number, and any other by this bit and 30 bits of its name.
+OTHER = 1 << 30
 
 
 def named_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,23 +67,32 @@ def places(known: np.ndarray, names: np.ndarray) -> np.ndarray:
     return np.where(known[np.minimum(at, len(known) - 1)] == names, at, len(known))
 
 
-def count_contexts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """After how many different words each known word occurs in all documents; the last count is of all other words as one."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+def count_contexts(docs: DataFrame, known: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """After how many different words each known word occurs in all documents; the last count is of all other words as one.
+
+    ``weight`` says how often each word occurs in some of the documents. By it, the words before a frequent
+    word are dealt to many parts, so that no task counts all of them.
+    """
+    ends = np.cumsum(np.append(weight // PART_WORDS + 1, OTHER_PARTS))
+    shared = docs.sparkSession.sparkContext.broadcast((known, ends))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ends = shared.value
         for part in text_slices(batches):
             names, codes, first = named_words(part.column("text"))
-            word = places(shared.value, names)
-            other = (names.view(np.uint64) >> np.uint64(65 - CONTEXT_BITS)).view(np.int64) | 1 << CONTEXT_BITS - 1
-            before = before_each(np.where(word < len(shared.value), word, other)[codes], first, np.searchsorted(shared.value, START))
-            yield pa.RecordBatch.from_pydict({"pair": np.unique(word[codes] << CONTEXT_BITS | before)})
+            word = places(known, names)
+            number = np.where(word < len(known), word, names & OTHER - 1 | OTHER)
+            before = before_each(number[codes], first, np.searchsorted(known, START))
+            own = (ends[word] - 1)[codes] - before % np.diff(ends, prepend=0)[word][codes]
+            pair = np.unique(own << 32 | before)
+            cuts = np.flatnonzero(np.diff(pair >> 32, prepend=-1))
+            contexts = pa.ListArray.from_arrays(np.append(cuts, len(pair)).astype(np.int32), pa.array((pair & 0xFFFFFFFF).astype(np.int32)))
+            yield pa.RecordBatch.from_pydict({"part": (pair[cuts] >> 32).astype(np.int32), "contexts": contexts})
 
-    found = docs.select("text").mapInArrow(pairs, "pair long").distinct().groupBy(
-        F.shiftright("pair", CONTEXT_BITS).alias("word")).count().toArrow()
-    contexts = np.ones(len(known) + 1)
-    contexts[found["word"].to_numpy()] = found["count"].to_numpy()
-    return contexts
+    found = docs.select("text").mapInArrow(pairs, "part int, contexts array<int>").repartition("part").select(
+        "part", F.explode("contexts").alias("context")).groupBy("part").agg(F.count_distinct("context").alias("n")).toArrow()
+    word = np.searchsorted(ends, found["part"].to_numpy(), side="right")
+    return np.maximum(np.bincount(word, weights=found["n"].to_numpy(), minlength=len(ends)), 1)
 
 
 class Ratios(NamedTuple):
@@ -155,7 +166,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     if not counts["ordinary"].any() or not counts["toxic"].any():
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     known = np.unique(np.append(counts["word"], START))
-    model = spark.sparkContext.broadcast(log_ratios(counts, known, count_contexts(docs, known)))
+    weight = np.bincount(places(known, counts["word"]), weights=counts["ordinary"] + counts["toxic"], minlength=len(known)).astype(np.int64)
+    model = spark.sparkContext.broadcast(log_ratios(counts, known, count_contexts(docs, known, weight)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

@@ -50,8 +50,9 @@ def test_ratios_equal_plain_counters(spark):
     docs = spark.createDataFrame([(t,) for t in [*(t for t, _ in LABELLED), *OTHER]], "text string")
     counts = toxicity.count_pairs(labelled)
     known = np.unique(np.append(counts["word"], toxicity.START))
+    weight = np.arange(len(known)) * toxicity.PART_WORDS  # words in one part and in several
     texts = [*(t for t, _ in LABELLED), *OTHER, "unseen words fool you"]
-    got, _, first = toxicity.log_ratios(counts, known, toxicity.count_contexts(docs, known)).of(pa.array(texts, pa.string()))
+    got, _, first = toxicity.log_ratios(counts, known, toxicity.count_contexts(docs, known, weight)).of(pa.array(texts, pa.string()))
     assert list(np.diff(first)) == [len(_words(t)) for t in texts]
     assert got.tolist() == pytest.approx(_ratios(texts), abs=1e-5)
 
