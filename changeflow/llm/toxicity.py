@@ -26,7 +26,7 @@ THRESHOLD = 0.5
 START = np.int64(0)
 #: The words before a word are counted in a part for each so many times that the labelled texts hold the word, and
 #: those before all words outside the labelled texts in a fixed number of parts.
-PART_WORDS, OTHER_PARTS = 100, 4096
+PART_WORDS, OTHER_PARTS = 1000, 4096
 #: In these counts a known word before goes by its number, and any other by this bit and 30 bits of its name.
 OTHER = 1 << 30
 
