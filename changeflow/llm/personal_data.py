@@ -29,6 +29,8 @@ HINTS = r"(?i)phone|tel|call|mobile|fax|mail|contact|card|visa|account|reach|wri
 #: Candidates that the trees learn from, at most, and the share of accepted ones that must be right.
 CANDIDATES = 20_000
 PRECISION = 0.95
+#: Texts are searched in parts of about so many characters. See :func:`cut`.
+PART = 1000
 SPAN = "array<struct<start:int,kind_no:int,kind:string,end:int,found:string>>"
 
 
@@ -82,25 +84,68 @@ def checked_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def wide_spans(text: Column, checked: Column) -> Column:
+def wide_spans(text: Column) -> Column:
     """What looks like personal data, overlapping or not."""
     sign = text.rlike(r"[0-9]|@|\(at\)|\[at\]")
     found = F.concat(*(_spans(text, kind, 4 + i, pattern) for i, (kind, pattern) in enumerate(WIDE.items())))
     return F.when(sign, found).otherwise(F.array().cast(SPAN))
 
 
-def _features(text: Column, span: Column) -> list[Column]:
+def cut(plus: bool) -> str:
+    """A pattern for the parts of a text. Parts end only where no match of any kind can go on.
+
+    That is after a character that no kind holds, and at a space between two words. Where the text has no plus sign, it
+    is also at a space between two addresses of digits: without the sign, a number that crosses it has six digits at most.
+    """
+    ends = [r"[^A-Za-z0-9._%+@()\[\]\x20-]", r"(?<=[A-Za-z])\x20(?=[A-Za-z0-9])", r"\z"]
+    if not plus:
+        ends.append(r"(?<=\.[0-9]{1,3})\x20(?=[0-9]{1,3}\.)")
+    return rf"(?s).{{1,{PART}}}+.*?(?:{'|'.join(ends)})"
+
+
+def in_parts(docs: DataFrame) -> DataFrame:
+    """(row, parts): each row of ``docs``, and its text in parts of (at, before, text, checked).
+
+    ``at`` is the part's place in the text, ``before`` what stands before it, and ``checked`` its checked spans. The time
+    to place and compare spans grows with the square of their number, so it is done in each part by itself.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    pieces = F.when(F.length(text) <= PART, F.array(text)).when(
+        text.contains("+"), F.regexp_extract_all(text, F.lit(cut(True)), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(cut(False)), F.lit(0)))
+    places = F.aggregate("pieces", F.array(F.lit(0)), lambda at, piece: F.concat(at, F.array(F.element_at(at, -1) + F.length(piece))))
+
+    def part(piece: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.right(F.get("pieces", i - 1), F.lit(CONTEXT))).otherwise("")
+        return F.struct(F.get("places", i).alias("at"), before.alias("before"), piece.alias("text"), checked_spans(piece).alias("checked"))
+
+    return (docs.select(F.struct("*").alias("row"), pieces.alias("pieces")).select("*", places.alias("places"))
+            .select("row", F.transform("pieces", part).alias("parts")))
+
+
+def _context(part: Column, span: Column) -> tuple[Column, Column]:
+    """The characters before a span, and the one after it."""
+    text, start = F.concat(part["before"], part["text"]), span["start"] + F.length(part["before"])
+    before = F.substring(text, F.greatest(start - CONTEXT + 1, F.lit(1)), F.least(start, F.lit(CONTEXT)))
+    return before, F.substring(part["text"], span["end"] + 1, F.lit(1))
+
+
+def _features(found: Column, before: Column, after: Column) -> list[Column]:
     """Format and context of a candidate as doubles; nothing here checks digits."""
-    found, size = span["found"], F.length(span["found"])
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
-    digits = F.length(_digits(found))
+    size, digits = F.length(found), F.length(_digits(found))
     return [c.cast("double") for c in (
         size, digits, digits / size, F.length(F.regexp_replace(found, "[^.]", "")), F.length(F.regexp_replace(found, r"[^\x20()-]", "")),
         found.contains("@"), found.startswith("+"), found.contains("("), before.rlike(HINTS),
         before.rlike(r"[\p{L}\p{N}=\"]$"), after.rlike(r"[\p{L}\p{N}=\"]"))]
 
 
+def _notations(found: Column) -> Column:
+    """A right candidate as it stands and as others write it: without the plus sign, or with the signs of an address as words."""
+    words = F.replace(F.replace(found, F.lit("@"), F.lit(" (at) ")), F.lit("."), F.lit(" (dot) "))
+    return F.when(found.startswith("+"), F.array(found, F.substring(found, 2, 99))).when(
+        found.contains("@"), F.array(found, words)).otherwise(F.array(found))
+
+
 def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (o["end"] > span["start"]))
 
@@ -121,19 +166,23 @@ def _score(model: GBTClassificationModel, features: Column) -> Column:
     return total
 
 
-def fit_judge(docs: DataFrame) -> tuple[GBTClassificationModel, float] | None:
+def fit_judge(found: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees for candidates, and the lowest score from which ``PRECISION`` of them are right.
 
-    There are no labels for personal data: a candidate counts as right if a checked span overlaps it. The
-    trees see format and context only, so they also accept what has the look of a checked span
-    but another notation. They learn from at most ``CANDIDATES`` candidates; every fifth one
-    is kept from them to set the threshold.
+    ``found`` comes from :func:`in_parts`. There are no labels for personal data: a candidate counts as right if a
+    checked span overlaps it, and is then also taught in other notations. Other candidates count as wrong, but for
+    those after a word like "phone": nobody knows about them, so they teach nothing. The trees learn from at most
+    ``CANDIDATES`` candidates; every fifth one is kept from them to set the threshold.
     """
-    text = F.col("text")
-    seen = docs.select("text", checked_spans(text).alias("checked")).select("text", "checked", F.explode(wide_spans(text, F.col("checked"))).alias("span"))
-    rows = stored(
-        seen.select(F.xxhash64("text", "span").alias("id"), _overlaps(F.col("span"), F.col("checked")).cast("double").alias("label"),
-                    F.array(*_features(text, F.col("span"))).alias("x")).orderBy("id").limit(CANDIDATES), "span-candidates")
+    part, span = F.col("part"), F.col("span")
+    seen = found.select(F.explode("parts").alias("part")).select("part", F.explode(wide_spans(part["text"])).alias("span"))
+    before, after = _context(part, span)
+    seen = seen.select(F.xxhash64(part["text"], "span").alias("id"), _overlaps(span, part["checked"]).cast("double").alias("label"),
+                       span["found"].alias("found"), before.alias("before"), after.alias("after"))
+    known = seen.where((F.col("label") > 0) | ~F.col("before").rlike(HINTS)).orderBy("id").limit(CANDIDATES)
+    notations = F.when(F.col("label") > 0, _notations(F.col("found"))).otherwise(F.array("found"))
+    rows = stored(known.select("id", "label", "before", "after", F.explode(notations).alias("found")).select(
+        "id", "label", F.array(*_features(F.col("found"), F.col("before"), F.col("after"))).alias("x")), "span-candidates")
     rows = rows.select("id", "label", "x", array_to_vector("x").alias("features"))
     learn, test = rows.where("pmod(id, 5) > 0"), rows.where("pmod(id, 5) = 0")
     if learn.select("label").distinct().count() < 2:
@@ -150,6 +199,31 @@ def fit_judge(docs: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     return (model, lowest) if lowest is not None else None
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    """:func:`in_parts` with ``spans`` in each part: the checked ones and those that the trees accept."""
+    found = in_parts(docs)
+    judge = fit_judge(in_parts(docs.select("text")))
+
+    def accepted(part: Column) -> Column:
+        if judge is None:
+            return part["checked"]
+        model, lowest = judge
+        more = F.filter(wide_spans(part["text"]), lambda s: ~_overlaps(s, part["checked"]) & (
+            F.round(_score(model, F.array(*_features(s["found"], *_context(part, s)))), 6) >= lowest))
+        return F.array_sort(F.concat(part["checked"], more))
+
+    return found.select("row", F.transform("parts", lambda p: p.withField("spans", accepted(p))).alias("parts"))
+
+
+def _whole(name: str) -> Column:
+    """The spans of all parts, with their places in the whole text."""
+
+    def moved(part: Column) -> Column:
+        return F.transform(part[name], lambda s: s.withField("start", s["start"] + part["at"]).withField("end", s["end"] + part["at"]))
+
+    return F.flatten(F.transform("parts", moved))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``checked`` and ``spans``: arrays of (start, kind_no, kind, end, found) by start.
 
@@ -157,33 +231,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     adds candidates that the trees accept and no checked span overlaps. Places count characters
     from 0, the end excluded. A null text counts as empty and has no span; columns with these two names are replaced.
     """
-    docs = docs.drop("checked", "spans")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    judge = fit_judge(docs.select(text.alias("text")))
-    found = docs.withColumn("checked", checked_spans(text))
-    if judge is None:
-        return found.withColumn("spans", F.col("checked"))
-    model, lowest = judge
-    more = F.filter(wide_spans(text, F.col("checked")), lambda s: ~_overlaps(s, F.col("checked")) & (
-        F.round(_score(model, F.array(*_features(text, s))), 6) >= lowest))
-    return found.withColumn("spans", F.array_sort(F.concat("checked", more)))
+    return _judged(docs.drop("checked", "spans")).select("row.*", _whole("checked").alias("checked"), _whole("spans").alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each span of personal data in ``text`` replaced by its kind, like ``<email>``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """``docs`` with each span of personal data in ``text`` replaced by its kind, like ``<email>``. Null texts stay null."""
+
+    def clean(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+        def add(state: Column, span: Column) -> Column:
+            gap = F.substring(part["text"], state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            tag = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, tag).alias("out"))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        tag = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, tag).alias("out"))
+        def rest(state: Column) -> Column:
+            return F.concat(state["out"], F.substring(part["text"], state["at"] + 1, F.length(part["text"])))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+        return F.when(F.size(part["spans"]) > 0, F.aggregate(part["spans"], start, add, rest)).otherwise(part["text"])
 
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, add, rest)).otherwise(F.col("text"))
-    found = find_personal_data(docs.select("text", F.struct("*").alias("row")))
-    return found.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    text = F.when(F.col("row.text").isNotNull(), F.array_join(F.transform("parts", clean), ""))
+    return _judged(docs).select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

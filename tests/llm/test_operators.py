@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -169,9 +170,11 @@ def _luhn(digits):
     return sum(int(c) if i % 2 == 0 else (2 * int(c) - 1) % 9 + 1 if c != "0" else 0 for i, c in enumerate(reversed(digits))) % 10 == 0
 
 
-def test_personal_data_matches_plain_patterns(spark):
+@pytest.mark.parametrize("part", [10, 1000])
+def test_personal_data_matches_plain_patterns(spark, monkeypatch, part):
+    monkeypatch.setattr(personal_data, "PART", part)
     parts = ["ann.b@mail.example.com", "a@b.c_d@e.f", "x@y", "@", "10.20.30.255", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111",
-             "4111111111111112", "+1 (555) 010-9999", "+12", "+1+2 345 678 901 2", "😀é", "word", "0" * 400, ".", ", ", "-", " ", "tel "]
+             "4111111111111112", "+1 (555) 010-9999", "+12", "+1+2 345 678 901 2", "😀é", "word", "0" * 400, ".", ", ", "-", " ", "tel ", "\n"]
     rng = random.Random(5)
     rows = [(i, "".join(rng.choice(parts) + rng.choice(["", " ", " "]) for _ in range(12))) for i in range(300)] + [(900, ""), (901, None)]
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -192,6 +195,32 @@ def test_personal_data_matches_plain_patterns(spark):
     assert min(seen[k] for k in plain) > 20
 
 
+def test_many_addresses_in_one_text_take_time_by_their_number(spark):
+    def seconds(n, sep):
+        text = sep.join(f"10.{i % 256}.{i // 256 % 256}.7" for i in range(n))
+        began = time.time()
+        row = personal_data.redact(frame(spark, [(1, text)])).collect()[0]
+        assert row.text == sep.join(["<ip>"] * n)
+        return time.time() - began
+
+    seconds(100, " ")
+    for sep in (" ", "\n"):
+        assert seconds(20_000, sep) < 12 * seconds(2_000, sep)
+
+
+def test_personal_data_in_other_notations_is_found(spark):
+    # All people, numbers and addresses are made up for the test.
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        digits = "".join(rng.choice("0123456789") for _ in range(9))
+        rows.append((i, f"{' '.join(made_up(5, i))} phone: +1{digits[0]} {digits[1:4]} 555 {digits[4:8]} or mail: u{i}@mail{i % 9}.example.com. "
+                        f"{' '.join(made_up(5, i + 900))} {digits} {' '.join(made_up(3, i))} {rng.randrange(10**9, 10**10)} of them"))
+    rows += [(1000, "please phone: 12 345 555 6789 today"), (1001, "or mail: ann (at) host (dot) com today"), (1002, "we counted 1234567890 stars there")]
+    got = {r.doc_id: r.text for r in personal_data.redact(frame(spark, rows)).where("doc_id >= 1000").collect()}
+    assert got == {1000: "please phone: <number> today", 1001: "or mail: <address> today", 1002: rows[-1][1]}
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "write to ann@mail.example.com or 10.0.0.1 now"), (2, "nothing"), (3, None)]
     got = {r.doc_id: r for r in personal_data.redact(frame(spark, rows)).collect()}
