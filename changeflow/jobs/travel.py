@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.plans import stored_feeds, travellers
+from changeflow.plans import rebooking, stored_feeds, travellers
 from changeflow.plans import travel as plan
 from changeflow.plans.travel import TravelLogs
 from changeflow.session import new_work_dir
@@ -135,6 +135,11 @@ def traveller_connections(spark: SparkSession, base_dir: str, hours: int = 24) -
     return travellers.traveller_connections(TravelLogs.read(spark, base_dir), hours)
 
 
+def rebooking_options(spark: SparkSession, base_dir: str, minutes: int = 60) -> DataFrame:
+    """The earliest other way for each traveller on a cancelled flight, with at least ``minutes`` to change."""
+    return rebooking.rebooking_options(spark, TravelLogs.read(spark, base_dir), minutes)
+
+
 def flight_manifest(
     spark: SparkSession, base_dir: str, as_of: str = plan.DEFAULT_AS_OF
 ) -> DataFrame:

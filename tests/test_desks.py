@@ -74,6 +74,16 @@ def test_connections_are_missed_after_delays_and_cancellations(spark):
     assert missed(status("F1", "DELAYED", 60), status("F2", "CANCELLED")) == {("b1", "b2"): False, ("b2", "b3"): True}
 
 
+def test_connections_with_unreadable_news_and_without_waiting_time(spark):
+    flights = [("1", flight("F1", "AAA", "BBB", "22:00", "23:00")), ("2", flight("F2", "BBB", "CCC", "23:00", "23:30"))]
+    # The new departure can't be read, so the new arrival at 01:00 still is on the day after the scheduled one.
+    news = {"eventId": "e", "flightNumber": "F1", "departureDate": DAY, "status": "DELAYED", "newDepartureTime": "soon", "newArrivalTime": "01:00:00"}
+    logs = made_up_logs(spark, flights=flights, bookings=[(f"b{i}", booking(f"b{i}", f"F{i}")) for i in (1, 2)],
+                        flight_status_updates=[(f"{DAY}_F1", news)])
+    (row,) = travellers.traveller_connections(logs, hours=0).collect()
+    assert row.missed and (row.expected_arrival - row.expected_departure) == dt.timedelta(hours=2)
+
+
 def test_notification_history_numbers_every_notification(spark):
     base = data_dir("sf0.001")
     rows = travel.traveller_notification_history(spark, base).orderBy("userId", "position").collect()
