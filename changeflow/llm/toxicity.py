@@ -27,6 +27,8 @@ START = np.int64(0)
 #: The words before a word are counted in a part for each so many times that the labelled texts hold the word, and
 #: those before all words outside the labelled texts in a fixed number of parts.
 PART_WORDS, OTHER_PARTS = 1000, 4096
+#: A task joins the pairs of its texts before it sends them on, as soon as it holds so many.
+HELD_PAIRS = 1 << 22
 #: In these counts a known word before goes by its number, and any other by this bit and 30 bits of its name.
 OTHER = 1 << 30
 
@@ -76,18 +78,27 @@ def count_contexts(docs: DataFrame, known: np.ndarray, weight: np.ndarray) -> np
     ends = np.cumsum(np.append(weight // PART_WORDS + 1, OTHER_PARTS))
     shared = docs.sparkSession.sparkContext.broadcast((known, ends))
 
+    def by_part(held: list[np.ndarray]) -> pa.RecordBatch:
+        pair = np.unique(np.concatenate(held))
+        cuts = np.flatnonzero(np.diff(pair >> 32, prepend=-1))
+        contexts = pa.ListArray.from_arrays(np.append(cuts, len(pair)).astype(np.int32), pa.array((pair & 0xFFFFFFFF).astype(np.int32)))
+        return pa.RecordBatch.from_pydict({"part": (pair[cuts] >> 32).astype(np.int32), "contexts": contexts})
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ends = shared.value
+        held = []
         for part in text_slices(batches):
             names, codes, first = named_words(part.column("text"))
             word = places(known, names)
             number = np.where(word < len(known), word, names & OTHER - 1 | OTHER)
             before = before_each(number[codes], first, np.searchsorted(known, START))
             own = (ends[word] - 1)[codes] - before % np.diff(ends, prepend=0)[word][codes]
-            pair = np.unique(own << 32 | before)
-            cuts = np.flatnonzero(np.diff(pair >> 32, prepend=-1))
-            contexts = pa.ListArray.from_arrays(np.append(cuts, len(pair)).astype(np.int32), pa.array((pair & 0xFFFFFFFF).astype(np.int32)))
-            yield pa.RecordBatch.from_pydict({"part": (pair[cuts] >> 32).astype(np.int32), "contexts": contexts})
+            held.append(np.unique(own << 32 | before))
+            if sum(map(len, held)) > HELD_PAIRS:
+                yield by_part(held)
+                held = []
+        if held:
+            yield by_part(held)
 
     found = docs.select("text").mapInArrow(pairs, "part int, contexts array<int>").repartition("part").select(
         "part", F.explode("contexts").alias("context")).groupBy("part").agg(F.count_distinct("context").alias("n")).toArrow()
