@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from changeflow.llm.blocks import stored
+from changeflow.llm.blocks import FILE_BLOCKS, stored
 from changeflow.llm.pieces import MARK
 from changeflow.llm.words import Words, joined, owners, text_slices
 
@@ -303,5 +303,5 @@ def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     blocks = blocks.withColumn("docs", F.transform("docs", lambda d: F.struct(
         *(d[c].alias(c) for c in ("doc_id", *COUNTS)),
         F.when(d["groups"] != "", F.sha2(d["groups"], 256)).otherwise("").alias("groups_sha256"))))
-    return score_links(stored(blocks, "token-links")).select(
+    return score_links(stored(blocks, "token-links", FILE_BLOCKS)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -23,6 +23,8 @@ from changeflow.llm.words import text_slices
 from changeflow.session import new_work_dir
 
 BLOCK_BYTES, BUCKET_BYTES = 5 << 20, 12 << 20
+#: Blocks in a file. Spark decodes up to some thousand rows of a file at once, which would be all of its blocks.
+FILE_BLOCKS = 8
 PIECES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()),
                     ("keys", pa.binary()), ("vals", pa.binary())])
 PIECES_DDL = "bucket long, block long, n long, keys binary, vals binary"
@@ -30,11 +32,14 @@ ANSWERS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("n", pa.int
 ANSWERS_DDL = "block long, bucket long, n long, answers binary"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back: lineage ends there."""
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back: lineage ends there.
+
+    ``file_rows`` limits the rows of each file, for rows of some megabytes; 0 sets no limit.
+    """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -64,7 +69,7 @@ def pack_blocks(docs: DataFrame, name: str) -> DataFrame:
                  "payload": [sink.getvalue().to_pybytes()]})
             block += 1
 
-    return stored(docs.mapInArrow(pack, "block long, size long, payload binary"), name)
+    return stored(docs.mapInArrow(pack, "block long, size long, payload binary"), name, FILE_BLOCKS)
 
 
 def unpack(payload: bytes) -> pa.RecordBatch:
