@@ -14,8 +14,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from changeflow.llm.pieces import Pieces, cut_texts, default_model, read_pieces
 from changeflow.llm.words import text_slices
 
-#: Bytes of different chunks whose pieces are looked up together.
-INDEXED = 1 << 20
+#: Bytes of text that are encoded together, and of its different chunks whose pieces are looked up together. The lookup
+#: takes some hundred times its chunks in memory.
+PART_BYTES, INDEXED = 4 << 20, 1 << 18
 NONE = np.iinfo(np.int32).max
 
 
@@ -143,7 +144,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces.value)
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             yield pa.RecordBatch.from_arrays([*part.columns, encoder(part.column("text"))], [*part.schema.names, "token_ids"])
 
     return docs.mapInArrow(encode, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
