@@ -29,6 +29,8 @@ START = np.int64(0)
 PART_WORDS, OTHER_PARTS = 1000, 4096
 #: A task joins the pairs of its texts before it sends them on, as soon as it holds so many.
 HELD_PAIRS = 1 << 22
+#: Bytes of text that are read together. The numbers of its words take some ten times as much.
+PART_BYTES = 2 << 20
 #: In these counts a known word before goes by its number, and any other by this bit and 30 bits of its name.
 OTHER = 1 << 30
 
@@ -51,7 +53,7 @@ def count_pairs(docs: DataFrame) -> dict[str, np.ndarray]:
     """Columns (before, word, ordinary, toxic): how often each pair of words occurs in texts of either label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             names, codes, first = named_words(part.column("text"))
             words, toxic = names[codes], np.asarray(part.column("label"))[owners(first)]
             pairs = pa.table({"before": before_each(words, first, START), "word": words, "ordinary": 1 - toxic, "toxic": toxic})
@@ -87,7 +89,7 @@ def count_contexts(docs: DataFrame, known: np.ndarray, weight: np.ndarray) -> np
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ends = shared.value
         held = []
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             names, codes, first = named_words(part.column("text"))
             word = places(known, names)
             number = np.where(word < len(known), word, names & OTHER - 1 | OTHER)
@@ -181,7 +183,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     model = spark.sparkContext.broadcast(log_ratios(counts, known, count_contexts(docs, known, weight)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=PART_BYTES):
             own, alone, first = model.value.of(part.column("text"))
             total, high = (np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)]) for x in (own, np.maximum(alone - MARKED, 0)))
             yield pa.RecordBatch.from_pydict({
