@@ -31,6 +31,8 @@ PART_WORDS, OTHER_PARTS = 1000, 4096
 HELD_PAIRS = 1 << 22
 #: Bytes of text that are read together. The numbers of its words take some ten times as much.
 PART_BYTES = 2 << 20
+#: Pairs whose ratios are worked out together, as the steps between need several times their memory.
+RATIO_PAIRS = 1 << 18
 #: In these counts a known word before goes by its number, and any other by this bit and 30 bits of its name.
 OTHER = 1 << 30
 
@@ -61,8 +63,12 @@ def count_pairs(docs: DataFrame) -> dict[str, np.ndarray]:
             yield from sums.select(["before", "word", "ordinary_sum", "toxic_sum"]).rename_columns(pairs.column_names).to_batches()
 
     pairs = docs.select("text", F.col("label").cast("long")).mapInArrow(count, "before long, word long, ordinary long, toxic long")
-    sums = pairs.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    return {name: sums[name].to_numpy() for name in sums.column_names}
+    sums = pairs.groupBy("before", "word").agg(*[F.sum(c).cast("int").alias(c) for c in ("ordinary", "toxic")]).toArrow()
+    counts = {name: sums[name].to_numpy() for name in sums.column_names}
+    # Arrow would keep the memory of the table, which is as large as the counts.
+    del sums
+    pa.default_memory_pool().release_unused()
+    return counts
 
 
 def places(known: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -148,10 +154,14 @@ def log_ratios(counts: dict[str, np.ndarray], known: np.ndarray, contexts: np.nd
         rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
         alone += sign * np.log(single)
         after += sign * np.log(rest)
-        seen += sign * np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[before] + rest[before] * single[word])
+        for at in range(0, len(word), RATIO_PAIRS):
+            part = slice(at, at + RATIO_PAIRS)
+            b, w = before[part], word[part]
+            seen[part] += sign * np.log(np.maximum(own[part] - DISCOUNT, 0) / np.maximum(total[b], 1) + rest[b] * single[w])
     pairs = before * size + word
+    del before, word
     order = np.argsort(pairs)
-    return Ratios(known, alone.astype(np.float32), after.astype(np.float32), pairs[order], seen[order].astype(np.float32))
+    return Ratios(known, alone.astype(np.float32), after.astype(np.float32), pairs[order], seen.astype(np.float32)[order])
 
 
 def _features(ratio: np.ndarray, marked: np.ndarray, n: np.ndarray) -> np.ndarray:
