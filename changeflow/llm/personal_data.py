@@ -26,8 +26,7 @@ WIDE = {
 }
 CONTEXT = 24
 HINTS = r"(?i)phone|tel|call|mobile|fax|mail|contact|card|visa|account|reach|write"
-#: Candidates that the trees learn from, at most, and the share of accepted ones that must be right.
-CANDIDATES = 20_000
+#: The share of accepted candidates that must be right.
 PRECISION = 0.95
 #: Texts are searched in parts of about so many characters. See :func:`cut`.
 PART = 1000
@@ -171,28 +170,30 @@ def fit_judge(found: DataFrame) -> tuple[GBTClassificationModel, float] | None:
 
     ``found`` comes from :func:`in_parts`. There are no labels for personal data: a candidate counts as right if a
     checked span overlaps it, and is then also taught in other notations. Other candidates count as wrong, but for
-    those after a word like "phone": nobody knows about them, so they teach nothing. The trees learn from at most
-    ``CANDIDATES`` candidates; every fifth one is kept from them to set the threshold.
+    those after a word like "phone": nobody knows about them, so they teach nothing. Every fifth candidate is kept from
+    the trees to set the threshold; they learn from all others. Candidates with equal features count as one row with their
+    number as its weight.
     """
     part, span = F.col("part"), F.col("span")
     seen = found.select(F.explode("parts").alias("part")).select("part", F.explode(wide_spans(part["text"])).alias("span"))
     before, after = _context(part, span)
     seen = seen.select(F.xxhash64(part["text"], "span").alias("id"), _overlaps(span, part["checked"]).cast("double").alias("label"),
                        span["found"].alias("found"), before.alias("before"), after.alias("after"))
-    known = seen.where((F.col("label") > 0) | ~F.col("before").rlike(HINTS)).orderBy("id").limit(CANDIDATES)
+    known = seen.where((F.col("label") > 0) | ~F.col("before").rlike(HINTS))
     notations = F.when(F.col("label") > 0, _notations(F.col("found"))).otherwise(F.array("found"))
-    rows = stored(known.select("id", "label", "before", "after", F.explode(notations).alias("found")).select(
-        "id", "label", F.array(*_features(F.col("found"), F.col("before"), F.col("after"))).alias("x")), "span-candidates")
-    rows = rows.select("id", "label", "x", array_to_vector("x").alias("features"))
-    learn, test = rows.where("pmod(id, 5) > 0"), rows.where("pmod(id, 5) = 0")
+    shown = known.select((F.pmod("id", F.lit(5)) > 0).alias("learn"), "label", "before", "after", F.explode(notations).alias("found"))
+    x = F.array(*_features(F.col("found"), F.col("before"), F.col("after"))).alias("x")
+    rows = stored(shown.groupBy("learn", "label", x).agg(F.count("*").cast("double").alias("n")), "span-candidates")
+    rows = rows.select("learn", "label", "n", "x", array_to_vector("x").alias("features"))
+    learn, test = rows.where("learn"), rows.where("NOT learn")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(learn)
-    scored = test.select("label", F.round(_score(model, F.col("x")), 6).alias("score")).groupBy("score").agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1, weightCol="n").fit(learn)
+    scored = test.select("label", "n", F.round(_score(model, F.col("x")), 6).alias("score")).groupBy("score").agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     right = n = 0
     lowest = None
-    for row in scored:  # at most one row for each combination of leaves in a bounded sample
+    for row in scored:  # at most one row for each combination of leaves
         right, n = right + row["right"], n + row["n"]
         if right >= PRECISION * n:
             lowest = row["score"]

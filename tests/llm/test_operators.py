@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from changeflow.llm import (
     decontamination, encoding, neighbours, personal_data, pieces, quality, repeats, similar, token_counts, toxicity, urls,
@@ -208,6 +209,16 @@ def test_many_addresses_in_one_text_take_time_by_their_number(spark):
         assert seconds(20_000, sep) < 12 * seconds(2_000, sep)
 
 
+def test_personal_data_is_learnt_from_all_candidates(spark, monkeypatch):
+    """Made-up texts: 21,000 numbers that are nobody's, and 50 addresses, each taught in two notations."""
+    docs = spark.range(21_050).selectExpr(
+        "id AS doc_id", "IF(id < 50, concat('see ann', id, '@example.org now'), concat('see ', 1000000 + id, ' now')) AS text")
+    kept = []
+    monkeypatch.setattr(personal_data, "stored", lambda rows, name: kept.append(rows.localCheckpoint()) or kept[-1])
+    personal_data.fit_judge(personal_data.in_parts(docs))
+    assert {r.label: r.n for r in kept[0].groupBy("label").agg(F.sum("n").alias("n")).collect()} == {0.0: 21_000, 1.0: 100}
+
+
 def test_personal_data_in_other_notations_is_found(spark):
     # All people, numbers and addresses are made up for the test.
     rng = random.Random(3)
