@@ -9,6 +9,8 @@ map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +71,13 @@ def top_songs_by_genre(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def distinct_listeners_per_song_approx(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per song with HyperLogLog++ (relative std. error rsd)."""
+    """Approximate distinct listeners per song with HyperLogLog sketches (relative std. error rsd).
+
+    The sketch of a song with few listeners holds just these, so that a task can hold those of many songs.
+    """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return plays.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).alias("n_listeners")
     )
 
 

@@ -52,3 +52,14 @@ def test_distinct_listeners_are_close(tables):
     plays, *_, (p, _, _) = tables
     want = Counter(a for a, _ in set(plays))
     assert rows(charts.distinct_listeners_per_song_approx(p)) == set(want.items())
+
+
+def test_sketches_of_songs_with_few_listeners_are_small(spark):
+    plays = spark.range(40_000).selectExpr("id DIV 2 AS song_id", "id AS user_id").union(
+        spark.range(60_000).selectExpr("-1L", "id % 30000")).union(spark.sql("SELECT -2L, CAST(null AS BIGINT)"))
+    got = charts.distinct_listeners_per_song_approx(plays)
+    assert got.where("song_id >= 0 AND n_listeners = 2").count() == 20_000
+    few = {r.song_id: r.n_listeners for r in got.where("song_id < 0").collect()}
+    assert few[-2] == 0 and abs(few[-1] - 30_000) < 1500
+    # This sketch grows with the listeners; others take all of their memory for the first one.
+    assert "hll_sketch_agg" in got._jdf.queryExecution().toString()
