@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import flight_instants
 from changeflow.plans.travel import STATUS_FIELDS, TravelLogs, status_records, latest_flights
+from changeflow.session import new_work_dir
 
 CATEGORICAL = ("airline", "route", "departureAirport", "arrivalAirport", "weekday", "hour")
 
@@ -43,9 +44,9 @@ def delay_examples(logs: TravelLogs) -> DataFrame:
 
 
 def delay_pipeline(reg_param: float = 0.1) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -54,7 +55,7 @@ def delay_pipeline(reg_param: float = 0.1) -> Pipeline:
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                           elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def split_by_departure(examples: DataFrame, train_fraction: float = 0.8):
@@ -72,19 +73,21 @@ REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 def fit_delay_model(train: DataFrame, seed: int = 7) -> PipelineModel:
     """Fit the pipeline, choosing the regularisation on a validation split of the training rows.
 
-    Weak features are shrunk towards the mean rather than fitted to noise.
+    Weak features are shrunk towards the mean rather than fitted to noise. The features don't depend on the
+    regularisation and are made once.
     """
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    pipeline = delay_pipeline()
-    lr = pipeline.getStages()[-1]
+    *stages, lr = delay_pipeline().getStages()
+    features = Pipeline(stages=stages).fit(train)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
     search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
+        estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
         evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
     )
-    return search.fit(train).bestModel
+    best = search.fit(features.transform(train).select("label", "features")).bestModel
+    return PipelineModel([*features.stages, best])
 
 
 def delay_minutes_model(logs: TravelLogs) -> DataFrame:
@@ -93,7 +96,10 @@ def delay_minutes_model(logs: TravelLogs) -> DataFrame:
     Columns: flight_key, eventId, airline, route, weekday, hour, delayMinutes, predicted, and
     baseline (the training mean), so the model can be judged against a constant forecast.
     """
-    train, test = split_by_departure(delay_examples(logs))
+    spark = logs.flights.sparkSession
+    work = new_work_dir(spark, "delay_examples")
+    delay_examples(logs).write.parquet(work)  # the model reads them many times
+    train, test = split_by_departure(spark.read.parquet(work))
     model = fit_delay_model(train)
     # The training mean is one number, read on the driver and carried as a literal.
     mean = train.agg(F.avg("label").alias("baseline")).first()["baseline"]
