@@ -23,6 +23,8 @@ from changeflow.llm.words import text_slices
 from changeflow.session import new_work_dir
 
 BLOCK_BYTES, BUCKET_BYTES = 5 << 20, 12 << 20
+#: Keys that a bucket groups at once.
+RANGE_KEYS = 1 << 18
 #: Blocks in a file. Spark decodes up to some thousand rows of a file at once, which would be all of its blocks.
 FILE_BLOCKS = 8
 PIECES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("n", pa.int64()),
@@ -99,23 +101,36 @@ def to_pieces(block: int, keys: np.ndarray, vals: np.ndarray, buckets: int) -> p
     return pa.RecordBatch.from_pylist(rows, schema=PIECES)
 
 
+def combine(table: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type) -> pa.Table:
+    """The answers to all blocks that ask one bucket."""
+    ends = np.cumsum(table["n"].to_numpy())
+    spans = list(zip([0, *ends[:-1].tolist()], ends.tolist()))
+    keys, vals, said = np.empty(ends[-1], np.uint64), np.empty(ends[-1], kind), np.empty(ends[-1], np.uint8)
+    for (start, end), packed, own in zip(spans, table["keys"], table["vals"]):
+        np.cumsum(unsqueeze(packed.as_buffer(), end - start, np.uint64), out=keys[start:end])
+        vals[start:end] = unsqueeze(own.as_buffer(), end - start, kind)
+    # Grouping takes many times the memory of the keys, so it is done for one range of keys after the other.
+    least, ranges = int(keys.min()), len(keys) // RANGE_KEYS + 1
+    width = (int(keys.max()) - least) // ranges + 1
+    bounds = np.array([least + i * width for i in range(1, ranges)], np.uint64)
+    at = [np.array([start, *(start + np.searchsorted(keys[start:end], bounds)), end]) for start, end in spans]
+    for i in range(ranges):
+        parts = [slice(a[i], a[i + 1]) for a in at]
+        _, group = np.unique(np.concatenate([keys[part] for part in parts]), return_inverse=True)
+        if not len(group):
+            continue
+        answers, done = answer(group, np.concatenate([vals[part] for part in parts])).astype(np.uint8), 0
+        for part in parts:
+            said[part] = answers[done:done + part.stop - part.start]
+            done += part.stop - part.start
+    answers = pa.array([squeeze(said[start:end]) for start, end in spans], pa.binary())
+    return pa.table([table["block"], table["bucket"], table["n"], answers], schema=ANSWERS)
+
+
 def ask(pieces: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type) -> DataFrame:
     """Answer each block: ``answer(group, vals)`` gets, for every entry of a bucket, the number of
     its key and its value, and returns a byte for each entry."""
-
-    def combine(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        keys = np.concatenate([np.cumsum(unsqueeze(r["keys"], r["n"], np.uint64)) for r in rows])
-        vals = np.concatenate([unsqueeze(r["vals"], r["n"], kind) for r in rows])
-        _, group = np.unique(keys, return_inverse=True)
-        said, at, out = answer(group, vals).astype(np.uint8), 0, []
-        for r in rows:
-            own = said[at:at + r["n"]]
-            at += r["n"]
-            out.append({"block": r["block"], "bucket": r["bucket"], "n": r["n"], "answers": squeeze(own)})
-        return pa.Table.from_pylist(out, schema=ANSWERS)
-
-    return pieces.groupBy("bucket").applyInArrow(combine, ANSWERS_DDL)
+    return pieces.groupBy("bucket").applyInArrow(lambda table: combine(table, answer, kind), ANSWERS_DDL)
 
 
 def answers_of(table: pa.Table) -> np.ndarray:
