@@ -29,6 +29,8 @@ from changeflow.session import new_work_dir
 from changeflow.sources.logs import Feeds, distinct_records
 
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
+#: Description records for each bucket of a stored product table.
+BUCKET_RECORDS = 50_000
 
 DESCRIPTION_FIELDS = (
     "name", "description", "category", "brand", "createdAt", "updatedAt",
@@ -111,7 +113,7 @@ class ProductLogs:
         """The same records written under ``path`` and read back, so later reads start there."""
         frames = []
         for feed, df in zip(PRODUCT_FEEDS, self._frames()):
-            df.write.parquet(f"{path}/{feed}")
+            df.write.option("compression", "zstd").parquet(f"{path}/{feed}")
             frames.append(df.sparkSession.read.schema(df.schema).parquet(f"{path}/{feed}"))
         return ProductLogs(*frames)
 
@@ -577,6 +579,12 @@ def product_changelog(
     return changed.select("productSku", op.alias("op"), *[F.col(f"_new.{c}").alias(c) for c in cols])
 
 
+def variant_owners(logs: ProductLogs) -> DataFrame:
+    """(variantSku, productSku): the product that each current variant belongs to."""
+    owner = F.when(F.col("value").isNotNull(), F.struct("value.productSku"))
+    return _current(logs.details.withColumn("value", owner), "variantSku", ("productSku",))
+
+
 def touched_products(delta: ProductLogs, details_before: DataFrame) -> DataFrame:
     """Products an increment can change: described, attributed, or owning a touched variant."""
     touched_variants = reduce(
@@ -628,23 +636,33 @@ def product_table_merge(
     each product's last version, so applying an increment again changes nothing.
 
     The table lies in a new folder under the session's checkpoint folder. So do the feeds with
-    their effective times, which are worked out once.
+    their effective times, which are worked out once. All versions are bucketed by ``productSku``,
+    so reading the table doesn't shuffle the documents.
     """
     work = new_work_dir(spark, "product_table")
     timed = logs.with_eff_ts().stored(f"{work}/log")
-    product_full_context(timed.up_to(cut), computed_at).write.parquet(f"{work}/table/version=0")
+    name = work.rsplit("/", 1)[1].replace("-", "_")
+    # The documents come in hashed partitions. Buckets that divide their number keep the files few.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = min(partitions, 8 + timed.descriptions.count() // BUCKET_RECORDS)
+    buckets = next(n for n in range(most, 0, -1) if partitions % n == 0)
+
+    def add(docs: DataFrame, version: int) -> None:
+        (docs.withColumn("version", F.lit(version)).write.mode("append").bucketBy(buckets, "productSku")
+         .option("path", f"{work}/table").option("compression", "zstd").saveAsTable(name))
+
+    add(product_full_context(timed.up_to(cut), computed_at), 0)
     lo = cut
     for i, hi in enumerate(increments, start=1):
-        before = current_variant_details(timed.up_to(lo))
-        touched_products(timed.after(lo, hi), before).write.parquet(f"{work}/touched/{i}")
+        touched_products(timed.after(lo, hi), variant_owners(timed.up_to(lo))).write.parquet(f"{work}/touched/{i}")
         touched = spark.read.schema("productSku string").parquet(f"{work}/touched/{i}")
         until = timed if hi is None else timed.up_to(hi)
         fresh = product_full_context(until.of_products(touched), computed_at)
-        touched.join(fresh, "productSku", "left").write.parquet(f"{work}/table/version={i}")
+        add(touched.join(fresh, "productSku", "left"), i)
         if hi is None:
             break
         lo = hi
-    return current_table(spark.read.parquet(f"{work}/table")).select(*PRODUCT_COLUMNS)
+    return current_table(spark.table(name)).select(*PRODUCT_COLUMNS)
 
 
 def variant_moves(logs: ProductLogs) -> DataFrame:

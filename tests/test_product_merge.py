@@ -38,3 +38,11 @@ def test_moves_deletes_and_returns_across_increments(spark):
         "P2": "Lamp", "P3": "Lamp again"}
     half = P.product_table_merge(spark, logs, increments=("2024-07-01T00:00:00Z",))
     assert set(_documents(half)) == {"P2", "P4"}
+
+
+def test_reading_the_table_shuffles_no_documents(spark, capsys):
+    """All versions of a product lie in one bucket, so the last one is found in place."""
+    merged = P.product_table_merge(spark, P.ProductLogs.read(spark, data_dir("sf0.001")))
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
