@@ -1,14 +1,15 @@
 """Aligns the tokens that two tokenizers cut the same text into, and scores which tokens go together.
 
 Both tokenizers start anew at a space after a visible character. A batch of texts is therefore cut into chunks there,
-and each different chunk is encoded and aligned once.
+and each different chunk is encoded and aligned once. For the same reason chunks can be encoded in runs, which takes
+fewer calls.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -31,8 +32,8 @@ BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WIDE_SPACES = {int.from_bytes(c.encode(), "big") for c in "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))}
 #: Bytes of text that are aligned together. All links of a part are in memory at once, some hundred times its text.
 PART_BYTES = 2 << 20
-#: Chunks that are encoded at once.
-ENCODED = 10_000
+#: Chunks in a run, and runs that are encoded at once.
+RUN, ENCODED = 16, 600
 #: An id pair as one number: the first tokenizer's id above the second's.
 PAIR = 1 << 32
 
@@ -55,6 +56,16 @@ def default_models() -> Models:
     return read_models(os.path.join(folder, BYTE_MODEL), os.path.join(folder, PIECE_MODEL))
 
 
+def _after_white(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space, or nothing, lies before each place of ``at`` in UTF-8 text."""
+    if not len(data):
+        return np.ones(len(at), bool)
+    before = [np.where(at >= k, data[np.maximum(at - k, 0)], 32).astype(np.int64) for k in (1, 2, 3)]
+    two = before[1] << 8 | before[0]
+    white = (before[0] == 32) | ((before[0] >= 9) & (before[0] <= 13)) | ((before[0] >= 28) & (before[0] <= 31))
+    return white | np.isin(two, list(WIDE_SPACES)) | np.isin(before[2] << 16 | two, list(WIDE_SPACES))
+
+
 def cut_chunks(texts: pa.Array) -> Words:
     """Each text with a space in front, as chunks that begin at a space after a visible character. An empty or null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -63,12 +74,11 @@ def cut_chunks(texts: pa.Array) -> Words:
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     own = np.frombuffer(data or b"", np.uint8)[:ends[-1]]
-    at = np.flatnonzero(own == 32)
-    before = [np.where(at >= k, own[np.maximum(at - k, 0)], 32).astype(np.int64) for k in (1, 2, 3)] if len(own) else [at] * 3
-    white = (before[0] == 32) | ((before[0] >= 9) & (before[0] <= 13)) | ((before[0] >= 28) & (before[0] <= 31))
-    two = before[1] << 8 | before[0]
-    white |= np.isin(two, list(WIDE_SPACES)) | np.isin(before[2] << 16 | two, list(WIDE_SPACES))
-    starts = np.union1d(at[~white & (at >= ends[0])], ends[:-1][np.diff(ends) > 0])
+    begins = own == 32
+    at = np.flatnonzero(begins)
+    begins[at[_after_white(own, at) | (at < ends[0])]] = False
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    starts = np.flatnonzero(begins)
     chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, ends[-1]).astype(np.int64)), data)
     coded = chunks.dictionary_encode()
     return Words(np.searchsorted(starts, ends), np.asarray(coded.indices, np.int64), coded.dictionary)
@@ -109,37 +119,71 @@ class Aligner:
     def _by_id(spelled: dict[int, bytes]) -> list[bytes]:
         return [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
-    def _spelled(self, ids: list[list[int]], spelling: pa.Array, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, where each chunk's begin, and whether their bytes are the chunk's."""
-        first = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
-        said = joined(spelling.take(pa.array(flat)), first, "")
-        return flat, first, np.asarray(pc.equal(said, chunks.cast(pa.large_binary())), bool)
+    def _encode_a(self, texts: list[str]) -> list[list[int]]:
+        # Encodings are far larger than their ids, so only some are held at a time.
+        return [e.ids for i in range(0, len(texts), ENCODED) for e in self.a.encode_batch_fast(texts[i:i + ENCODED], add_special_tokens=False)]
+
+    def _encode_b(self, texts: list[str]) -> list[list[int]]:
+        # SentencePiece adds the first space itself, but not to an empty text.
+        return [p or [self.space] for p in self.b.encode([t[1:] for t in texts], num_threads=1)]
+
+    @staticmethod
+    def _tokens(encode: Callable[[list[str]], list[list[int]]], spelling: pa.Array, chunks: pa.Array, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all chunks that their tokens spell, where each chunk's begin, and which chunks these are.
+
+        ``runs`` has the first chunk of each run. Where a run isn't spelled, its chunks are encoded one by one.
+        """
+        _, offsets, data = chunks.buffers()
+        ends = np.frombuffer(offsets, np.int64)[:len(chunks) + 1]
+
+        def spelled(ids: list[list[int]], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            first = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends[np.append(starts, len(chunks))]), data])
+            return flat, first, np.asarray(pc.equal(joined(spelling.take(pa.array(flat)), first, ""), texts), bool)
+
+        texts = pa.LargeStringArray.from_buffers(len(runs), pa.py_buffer(ends[np.append(runs, len(chunks))]), data)
+        ids = encode(texts.to_pylist())
+        flat, first, good = spelled(ids, runs)
+        size = np.diff(runs, append=len(chunks))
+        if not good.all():
+            alone = np.flatnonzero(np.repeat(~good, size))
+            own = dict(zip(runs.tolist(), ids)) | dict(zip(alone.tolist(), encode(chunks.take(pa.array(alone)).to_pylist())))
+            starts = np.array(sorted(own))
+            flat, first, good = spelled([own[i] for i in starts.tolist()], starts)
+            size = np.diff(starts, append=len(chunks))
+            flat = flat[np.repeat(good, np.diff(first))]
+        good = np.repeat(good, size)
+        token_ends = np.cumsum(np.asarray(pc.binary_length(spelling), np.int64)[flat])
+        chunk_ends = np.cumsum(np.where(good, np.diff(ends), 0))
+        return flat, np.append(0, np.searchsorted(token_ends, chunk_ends, side="right")), good
 
     def __call__(self, chunks: pa.Array) -> Aligned:
-        texts = chunks.to_pylist()
-        # Encodings are far larger than their ids, so only some are held at a time.
-        parts = (self.a.encode_batch_fast(texts[i:i + ENCODED], add_special_tokens=False) for i in range(0, len(texts), ENCODED))
-        a, a_first, a_good = self._spelled([e.ids for part in parts for e in part], self.bytes_a, chunks)
-        # SentencePiece adds the chunk's first space itself, but not to an empty text.
-        pieces = self.b.encode([t[1:] for t in texts], num_threads=1)
-        b, b_first, b_good = self._spelled([p or [self.space] for p in pieces], self.bytes_b, chunks)
+        n = len(chunks)
+        _, offsets, data = chunks.buffers()
+        starts = np.frombuffer(offsets, np.int64)[:n]
+        # Only a text's last chunk can end with white space. The tokenizers don't start anew after it, so a run ends there.
+        runs = np.flatnonzero(_after_white(np.frombuffer(data or b"", np.uint8), starts) | (np.arange(n) % RUN == 0))
+        a, a_first, a_good = self._tokens(self._encode_a, self.bytes_a, chunks, runs)
+        b, b_first, b_good = self._tokens(self._encode_b, self.bytes_b, chunks, runs)
         good = a_good & b_good
         a_chunk, b_chunk = owners(a_first), owners(b_first)
         a, a_chunk = a[good[a_chunk]], a_chunk[good[a_chunk]]
         b, b_chunk = b[good[b_chunk]], b_chunk[good[b_chunk]]
         a_ends, b_ends = (np.cumsum(np.asarray(pc.binary_length(s), np.int64)[ids]) for s, ids in ((self.bytes_a, a), (self.bytes_b, b)))
         # Between two neighbouring ends, of either side, lies exactly one overlap of two tokens.
-        link = np.union1d(a_ends, b_ends)
-        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_of, b_of = np.searchsorted(a_ends, link), np.searchsorted(b_ends, link)
-        group_chunk = a_chunk[np.searchsorted(a_ends, both)]
-
-        def written(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-            return joined(pa.array(ids).cast(pa.large_string()), np.append(0, np.searchsorted(ends, both) + 1), ",")
-
-        n = len(texts)
-        each = pc.binary_join_element_wise(written(a, a_ends), written(b, b_ends), pa.scalar("|", pa.large_string()))
+        in_a, in_b = np.zeros((2, a_ends[-1] + 1 if len(a) else 0), bool)
+        in_a[a_ends] = in_b[b_ends] = True
+        link = np.flatnonzero(in_a | in_b)
+        in_a, in_b = in_a[link], in_b[link]
+        a_of, b_of = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        both = in_a & in_b
+        group_chunk = a_chunk[a_of[both]]
+
+        def written(ids: np.ndarray, of: np.ndarray) -> pa.Array:
+            return joined(pa.array(ids).cast(pa.large_string()), np.append(0, of[both] + 1), ",")
+
+        each = pc.binary_join_element_wise(written(a, a_of), written(b, b_of), pa.scalar("|", pa.large_string()))
         counts = [np.bincount(c, minlength=n) for c in (a_chunk, b_chunk, group_chunk, a_chunk[a_of])]
         return Aligned(good, *counts, joined(each, np.append(0, np.cumsum(counts[2])), ";"), a[a_of] * PAIR + b[b_of])
 

@@ -2,12 +2,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm.alignment import BYTE_MODEL, PIECE_MODEL, align_texts, default_models, link_blocks, score_links
+from changeflow.llm.alignment import BYTE_MODEL, PIECE_MODEL, Aligner, align_texts, cut_chunks, default_models, link_blocks, score_links
 from changeflow.llm.blocks import stored
 
 
@@ -85,3 +87,30 @@ def test_no_texts(spark):
     assert scored(empty) == []
     blank = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert [sum(r[1:5]) for r in scored(blank)] == [0, 0, 0]
+
+
+class Counted:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, own, method):
+        self.own, self.texts = getattr(own, method), 0
+        setattr(self, method, self.encode_counted)
+
+    def encode_counted(self, texts, **options):
+        self.texts += len(texts)
+        return self.own(texts, **options)
+
+
+def test_chunks_are_encoded_in_runs():
+    aligner = Aligner(default_models())
+    # Made-up words, and some texts that end with white space or that a tokenizer doesn't spell.
+    texts = [" ".join(f"word{i}" for i in range(k, k + 400)) for k in range(0, 4000, 400)]
+    chunks = cut_chunks(pa.array([*texts[:5], *ODD, *texts[5:]])).distinct
+    alone = [aligner(chunks.slice(i, 1).take(pa.array([0]))) for i in range(len(chunks))]
+    aligner.a, aligner.b = Counted(aligner.a, "encode_batch_fast"), Counted(aligner.b, "encode")
+    found = aligner(chunks)
+    for name in ("good", "n_a", "n_b", "n_groups", "n_links", "links"):
+        assert np.array_equal(getattr(found, name), np.concatenate([getattr(one, name) for one in alone])), name
+    assert found.groups.to_pylist() == [one.groups[0].as_py() for one in alone]
+    assert not found.good.all()
+    assert max(aligner.a.texts, aligner.b.texts) < len(chunks) / 8
